@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgecat.operators import health as HE
+from forgecat.operators import search as SE
 from forgecat.operators import summaries as SU
 from forgecat.sources.tables import TableSet
 
@@ -71,3 +73,48 @@ def trend_shares_job(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.pending_enrichment(_t(spark, root).repos())
+
+
+# Health --------------------------------------------------------------------
+
+def dds_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    return HE.dds_histogram(_t(spark, root).repos())
+
+
+def file_adoption_job(spark: SparkSession, root: str) -> DataFrame:
+    return HE.file_adoption(_t(spark, root).repos())
+
+
+def scorecard_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return HE.scorecard_summary(_t(spark, root).repos())
+
+
+def health_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return HE.health_summary(_t(spark, root).repos())
+
+
+def dds_bucket_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    return HE.dds_bucket_shares(_t(spark, root).repos())
+
+
+# Search --------------------------------------------------------------------
+# The parameters are those of a saved example search of each kind.
+
+def search_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.search(_t(spark, root).repos(), q="  Parser\t", lang="", topics=["cli"], limit=40)
+
+
+def search_total_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.search_total(_t(spark, root).repos(), q="100%_", lang="", topics=[])
+
+
+def search_top_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.search_top(_t(spark, root).repos(), q="Web", lang="", topics=[])
+
+
+def language_facets_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.language_facets(_t(spark, root).repos())
+
+
+def topic_facets_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.topic_facets(_t(spark, root).repos())

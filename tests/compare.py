@@ -25,6 +25,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -34,7 +36,7 @@ def _norm(v):
     if isinstance(v, datetime.date):
         return v.isoformat()
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     return v
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgecat.operators import health as HE
+from forgecat.operators import keyspace as KS
 from forgecat.operators import search as SE
 from forgecat.operators import summaries as SU
 from forgecat.sources.tables import TableSet
@@ -118,3 +119,48 @@ def language_facets_job(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_facets_job(spark: SparkSession, root: str) -> DataFrame:
     return SE.topic_facets(_t(spark, root).repos())
+
+
+# Keyspace ------------------------------------------------------------------
+# Scope of the crawl the stored checkpoint belongs to.
+SCOPE_DATE_TO = "2026-06-30"
+
+
+def in_scope_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    return KS.in_scope(_t(spark, root).repos(), date_to=SCOPE_DATE_TO)
+
+
+def bisect_keyspace_job(spark: SparkSession, root: str) -> DataFrame:
+    tree = KS.bisect_keyspace(_t(spark, root).repos(), date_to=SCOPE_DATE_TO)
+    return tree.select("star_min", "star_max", "date_min", "date_max", "n", "kind", "depth")
+
+
+def leaf_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    return KS.leaf_windows(_t(spark, root).windows())
+
+
+def truncated_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    return KS.truncated_windows(_t(spark, root).windows())
+
+
+def window_queries_job(spark: SparkSession, root: str) -> DataFrame:
+    return KS.window_queries(_t(spark, root).windows())
+
+
+def recount_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return KS.recount_windows(t.repos(), t.windows())
+
+
+def drain_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return KS.drain_windows(t.repos(), t.windows())
+
+
+def overlapping_leaf_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    return KS.overlapping_leaf_windows(_t(spark, root).windows())
+
+
+def repos_outside_leaves_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return KS.repos_outside_leaves(t.repos(), t.windows(), date_to=SCOPE_DATE_TO)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
 from forgecat.operators import search as SE
@@ -164,3 +165,38 @@ def overlapping_leaf_windows_job(spark: SparkSession, root: str) -> DataFrame:
 def repos_outside_leaves_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return KS.repos_outside_leaves(t.repos(), t.windows(), date_to=SCOPE_DATE_TO)
+
+
+# Coverage ------------------------------------------------------------------
+
+def coverage_months_job(spark: SparkSession, root: str) -> DataFrame:
+    return CO.coverage_months(_t(spark, root).repos(), AS_OF)
+
+
+def coverage_density_job(spark: SparkSession, root: str) -> DataFrame:
+    return CO.coverage_density(_t(spark, root).repos(), AS_OF)
+
+
+def window_cell_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return CO.window_cell_overlap(t.windows(), t.repos(), AS_OF)
+
+
+def coverage_ratio_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return CO.coverage_ratio(t.windows(), t.repos(), AS_OF)
+
+
+def coverage_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return CO.coverage_matrix(t.repos(), t.windows(), AS_OF)
+
+
+def coverage_levels_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return CO.coverage_levels(t.repos(), t.windows(), AS_OF)
+
+
+def coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return CO.coverage_gaps(t.repos(), t.windows(), AS_OF)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgecat.operators import attempts as AT
 from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
@@ -200,3 +201,34 @@ def coverage_levels_job(spark: SparkSession, root: str) -> DataFrame:
 def coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return CO.coverage_gaps(t.repos(), t.windows(), AS_OF)
+
+
+# Attempt logs --------------------------------------------------------------
+
+def attempt_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.attempt_outcomes(_t(spark, root).eco_attempts())
+
+
+def resolve_attempts_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.resolve_attempts(_t(spark, root).eco_attempts())
+
+
+def retry_waits_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.retry_waits(_t(spark, root).eco_attempts())
+
+
+def retry_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.retry_stats(_t(spark, root).eco_attempts())
+
+
+def enrichment_run_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return AT.enrichment_run_counts(t.repos(), t.eco_attempts())
+
+
+def resolve_search_attempts_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.resolve_search_attempts(_t(spark, root).search_pages())
+
+
+def search_retry_waits_job(spark: SparkSession, root: str) -> DataFrame:
+    return AT.search_retry_waits(_t(spark, root).search_pages())

@@ -21,7 +21,11 @@ from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
 from forgecat.operators import search as SE
 from forgecat.operators import summaries as SU
-from forgecat.sources.tables import TableSet
+from forgecat.operators import items as IT
+from forgecat.sources import enrichment_docs as ED
+from forgecat.sources import search_pages as SP
+from forgecat.sources import sinks as SK
+from forgecat.sources.tables import TableSet, conform_repos
 
 AS_OF = "2026-07-06 00:00:00"
 SYNCED_AT = "2026-07-06 00:00:00"
@@ -232,3 +236,37 @@ def resolve_search_attempts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def search_retry_waits_job(spark: SparkSession, root: str) -> DataFrame:
     return AT.search_retry_waits(_t(spark, root).search_pages())
+
+
+# Decoding and conforming ---------------------------------------------------
+
+def parse_search_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    return SP.parse_search_pages(_t(spark, root).search_pages())
+
+
+def invalid_search_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    return SP.invalid_search_pages(_t(spark, root).search_pages())
+
+
+def normalize_search_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return SP.normalize_search_items(_t(spark, root).search_pages(), SYNCED_AT)
+
+
+def latest_search_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return IT.latest_search_items(SP.parse_search_pages(_t(spark, root).search_pages()))
+
+
+def flatten_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
+    return ED.flatten_enrichment(_t(spark, root).eco_attempts())
+
+
+def conform_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root).repos()
+
+
+def conform_legacy_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    return conform_repos(_t(spark, root).repos_legacy_stored())
+
+
+def export_catalog_text_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    return SK.catalog_text_lists(_t(spark, root).repos())

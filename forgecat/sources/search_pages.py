@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgecat import schemas as S
+from forgecat.functions import duck as D
 from forgecat.functions import json as J
 from forgecat.functions.lists import clean_string_list
 from forgecat.functions.status import search_reason
@@ -142,3 +143,76 @@ def normalize_search_items(pages: DataFrame, synced_at) -> DataFrame:
     """Every decoded item occurrence as an ingest row (page_id, position,
     repo_id and the 21 ingest columns)."""
     return normalize_items(search_items(pages), synced_at)
+
+
+# Reference SQL (DuckDB, over the stored tables) --------------------------
+
+_USED = f"status = 200 AND {D.search_body_decodes('body')}"
+
+_ITEMS = f"""
+SELECT page_id, query, page, fetched_at,
+       coalesce(CAST(json_extract(body, '$.total_count') AS INTEGER), 0) AS total_count,
+       coalesce(CAST(json_extract(body, '$.incomplete_results') AS BOOLEAN), false) AS incomplete_results,
+       CAST(u.i AS INTEGER) AS position, json_extract(body, '$.items[' || (u.i - 1) || ']') AS it
+FROM search_pages,
+     LATERAL (SELECT unnest(range(1, CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT) + 1)) AS i) u
+WHERE {_USED}
+"""
+
+PARSE_SEARCH_PAGES_SQL = f"""
+SELECT page_id, position, query, page, fetched_at, total_count, incomplete_results,
+       CAST(json_extract(it, '$.id') AS BIGINT) AS item_id,
+       coalesce(json_extract_string(it, '$.full_name'), '') AS item_full_name,
+       coalesce(CAST(json_extract(it, '$.stargazers_count') AS INTEGER), 0) AS item_stars
+FROM ({_ITEMS}) x
+"""
+
+INVALID_SEARCH_PAGES_SQL = f"""
+SELECT page_id, query, page, attempt, status,
+       CASE WHEN status IS NULL THEN 'no_response' WHEN status IN (403, 429) THEN 'rate_limited'
+            WHEN status BETWEEN 500 AND 599 THEN 'server_error' WHEN status = 200 THEN 'undecodable'
+            ELSE 'fatal' END AS reason
+FROM search_pages WHERE NOT coalesce({_USED}, false)
+"""
+
+
+def _ts(path: str) -> str:
+    s = f"json_extract_string(it, '{path}')"
+    return (f"(CASE WHEN try_cast({s} AS TIMESTAMPTZ) IS NULL OR "
+            f"try_cast({s} AS TIMESTAMPTZ) = TIMESTAMPTZ '0001-01-01 00:00:00+00' THEN NULL "
+            f"ELSE CAST(timezone('UTC', try_cast({s} AS TIMESTAMPTZ)) AS TIMESTAMP) END)")
+
+
+NORMALIZE_SEARCH_ITEMS_SQL = f"""
+SELECT page_id, position, CAST(json_extract(it, '$.id') AS BIGINT) AS repo_id,
+       coalesce(json_extract_string(it, '$.full_name'), '') AS full_name,
+       coalesce(json_extract_string(it, '$.owner.login'), '') AS owner,
+       coalesce(json_extract_string(it, '$.name'), '') AS name,
+       coalesce(json_extract_string(it, '$.description'), '') AS description,
+       coalesce(CAST(json_extract(it, '$.stargazers_count') AS INTEGER), 0) AS stars,
+       coalesce(CAST(json_extract(it, '$.forks_count') AS INTEGER), 0) AS forks,
+       coalesce(CAST(json_extract(it, '$.open_issues_count') AS INTEGER), 0) AS open_issues,
+       coalesce(CAST(json_extract(it, '$.watchers_count') AS INTEGER), 0) AS watchers,
+       nullif(json_extract_string(it, '$.language'), '') AS language,
+       CASE WHEN json_type(it, '$.topics') = 'ARRAY'
+            THEN list_transform(json_extract_string(it, '$.topics[*]'), lambda e: coalesce(e, ''))
+            ELSE []::VARCHAR[] END AS topics,
+       nullif(json_extract_string(it, '$.license.spdx_id'), '') AS license,
+       nullif(json_extract_string(it, '$.homepage'), '') AS homepage,
+       coalesce(CAST(json_extract(it, '$.size') AS INTEGER), 0) AS size_kb,
+       coalesce(json_extract_string(it, '$.default_branch'), '') AS default_branch,
+       coalesce(CAST(json_extract(it, '$.archived') AS BOOLEAN), false) AS archived,
+       coalesce(CAST(json_extract(it, '$.fork') AS BOOLEAN), false) AS is_fork,
+       coalesce(json_extract_string(it, '$.html_url'), '') AS html_url,
+       {_ts('$.created_at')} AS created_at, {_ts('$.pushed_at')} AS pushed_at,
+       {_ts('$.updated_at')} AS updated_at,
+       TIMESTAMP '2026-07-06 00:00:00' AS source_synced_at
+FROM ({_ITEMS}) x
+"""
+
+LATEST_SEARCH_ITEMS_SQL = f"""
+SELECT item_id AS repo_id, arg_max(page_id, (page_id, position)) AS page_id,
+       arg_max(position, (page_id, position)) AS position,
+       arg_max(item_stars, (page_id, position)) AS stars, count(*) AS seen
+FROM ({PARSE_SEARCH_PAGES_SQL}) p WHERE item_id IS NOT NULL GROUP BY item_id
+"""

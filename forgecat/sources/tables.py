@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgecat import schemas as S
+from forgecat.functions import duck as D
 from forgecat.functions.lists import empty_string_list, string_list
 
 
@@ -132,3 +133,36 @@ class TableSet:
 
     def eco_attempts(self) -> DataFrame:
         return read_eco_attempts(self.spark, self.path("eco_attempts"))
+
+
+# Reference SQL (DuckDB, over the stored tables) --------------------------
+
+def _conform_sql(table: str, present: list[str]) -> str:
+    cols = []
+    for c in S.REPOS_COLUMNS:
+        if c in S.LIST_COLUMNS:
+            cols.append(f"{D.string_list(c)} AS {c}" if c in present else f"[]::VARCHAR[] AS {c}")
+        elif c in present:
+            cols.append(c)
+        else:
+            t = {"eco_dds": "DOUBLE", "eco_scorecard_score": "DOUBLE"}.get(c, "INTEGER")
+            cols.append(f"CAST(NULL AS {t}) AS {c}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+CONFORM_CATALOG_SQL = _conform_sql("repos", S.REPOS_COLUMNS)
+CONFORM_LEGACY_REPOS_SQL = _conform_sql("repos_legacy", S.LEGACY_REPOS_COLUMNS)
+
+
+def _list_json(c: str) -> str:
+    text = f"CAST(to_json({D.string_list(c)}) AS VARCHAR)"
+    for raw, esc in [("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026")]:
+        text = f"replace({text}, '{raw}', '{esc}')"
+    return f"CASE WHEN len({D.string_list(c)}) > 0 THEN {text} ELSE 'null' END"
+
+
+EXPORT_CATALOG_TEXT_LISTS_SQL = f"""
+SELECT repo_id, {_list_json('topics')} AS topics_json, {_list_json('eco_topics')} AS eco_topics_json,
+       {_list_json('eco_files')} AS eco_files_json
+FROM repos
+"""

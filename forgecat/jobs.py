@@ -22,6 +22,12 @@ from forgecat.operators import keyspace as KS
 from forgecat.operators import search as SE
 from forgecat.operators import summaries as SU
 from forgecat.operators import items as IT
+from forgecat.plans import enrich as PE
+from forgecat.plans import enumerate as PN
+from forgecat.plans import ingest as PI
+from forgecat.plans import report as PR
+from forgecat.plans import setup as PS
+from forgecat.session import run_folder
 from forgecat.sources import enrichment_docs as ED
 from forgecat.sources import search_pages as SP
 from forgecat.sources import sinks as SK
@@ -270,3 +276,53 @@ def conform_legacy_repos_job(spark: SparkSession, root: str) -> DataFrame:
 
 def export_catalog_text_lists_job(spark: SparkSession, root: str) -> DataFrame:
     return SK.catalog_text_lists(_t(spark, root).repos())
+
+
+# Merges, passes and published outputs --------------------------------------
+
+def upsert_change_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    winners = IT.winning_items(SP.normalize_search_items(t.search_pages(), SYNCED_AT))
+    return IT.upsert_change_counts(winners, t.repos())
+
+
+def ingest_search_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PI.ingest_search_pages(t.search_pages(), t.repos(), run_folder(spark, "ingest"), SYNCED_AT)
+
+
+def enrich_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PE.enrich_catalog(t.repos(), t.eco_attempts(), run_folder(spark, "enrich"), SYNCED_AT)
+
+
+def next_enrichment_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    enriched = enrich_catalog_job(spark, root)
+    return PE.next_enrichment_batch(enriched, t.eco_attempts())
+
+
+def enrich_until_drained_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PE.enrich_until_drained(t.repos(), t.eco_attempts(), run_folder(spark, "drain"), SYNCED_AT)
+
+
+def init_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PS.init_catalog(spark, t.path("repos"), t.path("crawl_windows"), run_folder(spark, "init"))
+
+
+def enumerate_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    windows, _truncated = PN.enumerate_catalog(t.repos(), t.windows(), run_folder(spark, "enumerate"),
+                                               AS_OF, date_to=SCOPE_DATE_TO)
+    return windows
+
+
+def export_ranking_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    return PR.export_ranking_extract(_t(spark, root).repos(), run_folder(spark, "extract"))
+
+
+def aggregate_report_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PR.build_report(t.repos(), t.windows(), run_folder(spark, "report"), AS_OF)

@@ -28,6 +28,10 @@ from forgecat.plans import ingest as PI
 from forgecat.plans import report as PR
 from forgecat.plans import setup as PS
 from forgecat.session import run_folder
+from forgecat.streaming import crawl as ST_C
+from forgecat.streaming import enrichment as ST_E
+from forgecat.streaming import ingest as ST_I
+from forgecat.streaming import retry_stats as ST_R
 from forgecat.sources import enrichment_docs as ED
 from forgecat.sources import search_pages as SP
 from forgecat.sources import sinks as SK
@@ -326,3 +330,34 @@ def export_ranking_extract_job(spark: SparkSession, root: str) -> DataFrame:
 def aggregate_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return PR.build_report(t.repos(), t.windows(), run_folder(spark, "report"), AS_OF)
+
+
+# Streams -------------------------------------------------------------------
+
+def stream_ingest_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_I.stream_ingest(spark, t.path("search_pages"), t.repos(), run_folder(spark, "stream-ingest"),
+                              SYNCED_AT)
+
+
+def resume_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_I.stream_ingest(spark, t.path("search_pages"), t.repos(), run_folder(spark, "resume-ingest"),
+                              SYNCED_AT, max_files_per_trigger=1, max_runtime_s=120)
+
+
+def stream_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_E.stream_enrichment(spark, t.path("eco_attempts"), t.repos(),
+                                  run_folder(spark, "stream-enrich"), SYNCED_AT)
+
+
+def stream_retry_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_R.stream_retry_stats(spark, t.path("eco_attempts"), run_folder(spark, "stream-retry"))
+
+
+def crawl_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_C.crawl_catalog(spark, t.path("search_pages"), t.repos(), t.eco_attempts(),
+                              run_folder(spark, "crawl"), SYNCED_AT)

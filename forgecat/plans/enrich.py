@@ -12,6 +12,7 @@ from forgecat.operators.merge import apply_enrichment
 from forgecat.operators.ranking import global_position
 from forgecat.sources import snapshots
 from forgecat.sources.enrichment_docs import FLATTEN_ENRICHMENT_SQL
+from forgecat.plans.ingest import INGEST_SEARCH_PAGES_SQL
 from forgecat.sources.tables import CONFORM_CATALOG_SQL
 
 
@@ -109,7 +110,7 @@ def enrich_until_drained(repos: DataFrame, attempts: DataFrame, out_dir: str, sy
 
 # Reference SQL (DuckDB, over the stored tables) --------------------------
 
-def _apply_sql(names_filter: str = "") -> str:
+def _apply_sql(names_filter: str = "", base: str = CONFORM_CATALOG_SQL) -> str:
     """Catalog after applying the resolved outcome of pending names
     (optionally restricted by ``names_filter`` over p.full_name)."""
     cols = ["r.repo_id"] + [f"r.{c}" for c in S.INGEST_COLUMNS]
@@ -124,7 +125,7 @@ def _apply_sql(names_filter: str = "") -> str:
         else:
             cols.append(f"r.{c}")
     return f"""
-WITH r AS ({CONFORM_CATALOG_SQL}),
+WITH r AS ({base}),
 p AS (SELECT full_name, max(stars) AS stars FROM r WHERE eco_synced_at IS NULL GROUP BY full_name),
 res AS ({RESOLVE_ATTEMPTS_SQL}), f AS ({FLATTEN_ENRICHMENT_SQL}),
 pr AS (SELECT p.full_name, p.stars, coalesce(res.outcome, 'failed') AS outcome, res.deciding_attempt
@@ -144,6 +145,8 @@ ENRICH_UNTIL_DRAINED_SQL = _apply_sql("""AND ranked.batch <= coalesce(
     (SELECT min(batch) FROM (SELECT batch, count(*) FILTER (WHERE outcome IN ('found', 'not_found')) AS s
                              FROM ranked GROUP BY batch) b WHERE s = 0), 1000000000)""")
 
+CRAWL_CATALOG_SQL = _apply_sql(base=INGEST_SEARCH_PAGES_SQL)
+
 NEXT_ENRICHMENT_BATCH_SQL = f"""
 WITH e AS ({ENRICH_CATALOG_SQL}), failed AS (SELECT full_name FROM ({RESOLVE_ATTEMPTS_SQL}) q
                                             WHERE outcome = 'failed')

@@ -8,7 +8,7 @@ from forgecat.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session("local[4]", app="forgecat-tests", shuffle_partitions=8,
-                      extra={"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+                      extra={"spark.driver.memory": "8g"})
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")

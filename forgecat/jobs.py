@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgecat.operators import approx as AP
 from forgecat.operators import attempts as AT
 from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
@@ -361,3 +362,17 @@ def crawl_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ST_C.crawl_catalog(spark, t.path("search_pages"), t.repos(), t.eco_attempts(),
                               run_folder(spark, "crawl"), SYNCED_AT)
+
+
+# Approximate summaries -----------------------------------------------------
+
+def approx_topic_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_topic_counts(_t(spark, root).repos())
+
+
+def approx_distinct_topics_job(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_distinct_topics(_t(spark, root).repos())
+
+
+def approx_star_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_star_quantiles(_t(spark, root).repos())

@@ -63,3 +63,13 @@ def all_true(*conds: Column) -> Column:
     for c in conds:
         out = out & F.coalesce(c, F.lit(False))
     return out
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Optimizer rules inline a projected column into every expression that
+    uses it (a pushed-down filter, for instance), which would parse a large
+    JSON text once per field check. Binding the parsed value as a lambda
+    variable keeps it to one parse per row."""
+    return F.element_at(F.transform(F.array(value), body), 1)

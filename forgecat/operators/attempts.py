@@ -136,7 +136,7 @@ def considered_search_attempts(pages: DataFrame, budget: int = SEARCH_BUDGET) ->
     first = Window.partitionBy("query", "page", "attempt").orderBy("page_id")
     dedup = (pages.where(F.col("attempt") <= budget)
              .withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n"))
-    c = decoded_pages(dedup)
+    c = decoded_pages(dedup).drop("_body")
     c = c.withColumn("retryable", F.col("status").isNull() | F.col("status").isin(403, 429)
                      | F.col("status").between(500, 599))
     c = _with_decision(c, ["query", "page"])

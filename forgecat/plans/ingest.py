@@ -8,7 +8,8 @@ from forgecat.operators.items import winning_items
 from forgecat.operators.merge import upsert_repos
 from forgecat.sources import snapshots
 from forgecat import schemas as S
-from forgecat.sources.search_pages import NORMALIZE_SEARCH_ITEMS_SQL, invalid_search_pages, normalize_search_items
+from forgecat.sources.search_pages import (NORMALIZE_SEARCH_ITEMS_SQL, decoded_pages, invalid_search_pages,
+                                           normalize_items, search_items)
 from forgecat.sources.tables import CONFORM_CATALOG_SQL
 
 
@@ -19,10 +20,12 @@ def ingest_search_pages(pages: DataFrame, repos: DataFrame, out_dir: str, synced
     committed as snapshot ``version`` of ``<out_dir>/repos`` and returned
     read back. The input is never written over."""
     spark = pages.sparkSession
-    invalid_search_pages(pages).write.mode("append").parquet(f"{out_dir}/quarantine/v{version}")
-    winners = winning_items(normalize_search_items(pages, synced_at))
+    decoded = decoded_pages(pages).persist()
+    invalid_search_pages(decoded).write.mode("append").parquet(f"{out_dir}/quarantine/v{version}")
+    winners = winning_items(normalize_items(search_items(decoded), synced_at))
     merged = upsert_repos(repos, winners)
     path = snapshots.commit(merged, f"{out_dir}/repos", version, note="ingest")
+    decoded.unpersist()
     return snapshots.read_snapshot(spark, path)
 
 

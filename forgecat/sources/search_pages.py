@@ -37,9 +37,8 @@ def _item_ok(it: Column) -> Column:
     return J.all_true(*checks)
 
 
-def body_decodes(body: Column) -> Column:
-    """True when ``body`` is a decodable search response."""
-    v = J.parse_object(body)
+def variant_decodes(v: Column) -> Column:
+    """True when the VARIANT ``v`` is a decodable search response."""
     items_kind = J.kind(v, "$.items")
     items = F.try_variant_get(v, "$.items", "array<variant>")
     items_ok = (items_kind.isNull() | (items_kind == "VOID")
@@ -51,31 +50,53 @@ def body_decodes(body: Column) -> Column:
         items_ok)
 
 
+def body_decodes(body: Column) -> Column:
+    """True when ``body`` is a decodable search response."""
+    return J.let(J.parse_object(body), variant_decodes)
+
+
+def _decode(body: Column) -> Column:
+    """{ok, b}: decodability and the typed body, from one parse."""
+    body_type = S.SEARCH_BODY.simpleString()
+    return J.let(J.parse_object(body), lambda v: F.struct(
+        variant_decodes(v).alias("ok"), F.try_variant_get(v, "$", body_type).alias("b")))
+
+
 def decoded_pages(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``decodes`` (status 200 and a decodable body) and
+    """``pages`` with ``decodes`` (status 200 and a decodable body),
     ``reason`` (ok, undecodable, rate_limited, server_error, no_response,
-    fatal)."""
-    decodes = F.coalesce((F.col("status") == 200) & body_decodes(F.col("body")), F.lit(False))
-    return (pages.withColumn("decodes", decodes)
-            .withColumn("reason", search_reason(F.col("status"), F.col("decodes"))))
+    fatal) and ``_body``, the typed body of a decodable page."""
+    d = pages.withColumn("_d", F.when(F.col("status") == 200, _decode(F.col("body"))))
+    decodes = F.coalesce(F.col("_d.ok"), F.lit(False))
+    return (d.withColumn("decodes", decodes)
+            .withColumn("reason", search_reason(F.col("status"), F.col("decodes")))
+            .withColumn("_body", F.when(F.col("decodes"), F.col("_d.b")))
+            .drop("_d"))
 
 
 def search_items(pages: DataFrame) -> DataFrame:
     """One row per item occurrence of every used page: page_id, query,
     page, fetched_at, total_count, incomplete_results, position (1-based)
-    and ``item``, the typed item struct."""
-    body_type = S.SEARCH_BODY.simpleString()
-    used = decoded_pages(pages).where("decodes")
-    parsed = used.select(
-        "page_id", "query", "page", "fetched_at",
-        F.try_variant_get(J.parse_object(F.col("body")), "$", body_type).alias("b"))
-    return parsed.select(
-        "page_id", "query", "page", "fetched_at",
+    and ``item``, the typed item struct. Accepts raw pages or the output of
+    ``decoded_pages``.
+
+    Raw pages are decoded in one projection. Items are exploded with the
+    outer form and empty results dropped after the explode: a plain explode
+    lets the optimizer infer a non-empty filter on the decoded array and
+    push it, decode included, below the projection, decoding twice."""
+    meta = ["page_id", "query", "page", "fetched_at"]
+    if "_body" in pages.columns:
+        d = pages.select(*meta, F.col("_body").alias("b"))
+    else:
+        d = pages.where(F.col("status") == 200).select(*meta, _decode(F.col("body")).alias("_d"))
+        d = d.select(*meta, F.when(F.col("_d.ok"), F.col("_d.b")).alias("b"))
+    out = d.select(
+        *meta,
         F.coalesce(F.col("b.total_count"), F.lit(0)).alias("total_count"),
         F.coalesce(F.col("b.incomplete_results"), F.lit(False)).alias("incomplete_results"),
-        F.posexplode(F.col("b.items")).alias("pos", "item"),
-    ).select("page_id", "query", "page", "fetched_at", "total_count", "incomplete_results",
-             (F.col("pos") + 1).cast("int").alias("position"), "item")
+        F.posexplode_outer(F.col("b.items")).alias("pos", "item"))
+    return out.where(F.col("pos").isNotNull()).select(*meta[:4], "total_count", "incomplete_results",
+                      (F.col("pos") + 1).cast("int").alias("position"), "item")
 
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
@@ -90,8 +111,10 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
 
 
 def invalid_search_pages(pages: DataFrame) -> DataFrame:
-    """The quarantine: every row that yields no items, with its reason."""
-    return (decoded_pages(pages).where(~F.col("decodes"))
+    """The quarantine: every row that yields no items, with its reason.
+    Accepts raw pages or the output of ``decoded_pages``."""
+    decoded = pages if "decodes" in pages.columns else decoded_pages(pages)
+    return (decoded.where(~F.col("decodes"))
             .select("page_id", "query", "page", "attempt", "status", "reason"))
 
 

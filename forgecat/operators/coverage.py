@@ -28,7 +28,8 @@ AXIS_START = "2007-01-01"
 def coverage_months(repos: DataFrame, as_of) -> DataFrame:
     """Every month from 2007-01 through the later of ``as_of`` and the
     newest created_at: month_index (0 for 2007-01), month, first_day,
-    last_day, days."""
+    last_day, days. The axis has at most 12 rows per year up to the last
+    representable year, so joins broadcast it safely."""
     newest = repos.agg(F.max("created_at").alias("m"))
     end = F.greatest(as_ntz(as_of), F.coalesce(F.col("m"), as_ntz(as_of)))
     months = newest.select(F.explode(F.sequence(

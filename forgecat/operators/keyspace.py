@@ -121,7 +121,9 @@ def node_counts(points: DataFrame, roots: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def _children(split: DataFrame) -> DataFrame:
+def split_children(split: DataFrame) -> DataFrame:
+    """Both children of each window in ``split`` (band_index, depth and the
+    four bounds), by the bisection rule: stars first, then days."""
     by_stars = F.col("star_min") < F.col("star_max")
     smid = F.col("star_min") + ((F.col("star_max") - F.col("star_min")) / F.lit(2)).cast("int")
     d0, d1 = _day_number(F.col("date_min")), _day_number(F.col("date_max"))
@@ -140,7 +142,8 @@ def _children(split: DataFrame) -> DataFrame:
     return kids.select("band_index", "depth", "w.*")
 
 
-def _splittable() -> Column:
+def splittable() -> Column:
+    """True for a window with more than one star value or more than one day."""
     return (F.col("star_min") < F.col("star_max")) | (F.col("date_min") < F.col("date_max"))
 
 
@@ -159,12 +162,12 @@ def bisect_keyspace(repos: DataFrame, cap: int = DEFAULT_CAP, min_stars: int = 1
     keys = WINDOW_KEY
     root_nodes = roots.withColumn("depth", F.lit(0)).join(
         counts.select(*keys, "n"), keys, "left")
-    split = counts.where((F.col("n") > cap) & _splittable())
-    kids = _children(split).join(counts.select(*keys, "n"), keys, "left")
+    split = counts.where((F.col("n") > cap) & splittable())
+    kids = split_children(split).join(counts.select(*keys, "n"), keys, "left")
     tree = root_nodes.select("band_index", "depth", *keys, "n").unionByName(
         kids.select("band_index", "depth", *keys, "n"))
     tree = tree.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    kind = (F.when(F.col("n") <= cap, "leaf").when(_splittable(), "interior").otherwise("truncated"))
+    kind = (F.when(F.col("n") <= cap, "leaf").when(splittable(), "interior").otherwise("truncated"))
     return tree.select(*keys, "n", kind.alias("kind"), F.col("depth").cast("int"), "band_index")
 
 

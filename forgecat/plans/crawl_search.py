@@ -25,7 +25,7 @@ from forgecat import schemas as S
 from forgecat.functions.bands import STAR_CEILING, star_bands
 from forgecat.functions.values import as_date
 from forgecat.operators.fetch import Response
-from forgecat.operators.keyspace import DEFAULT_CAP, _children, _splittable, window_query
+from forgecat.operators.keyspace import DEFAULT_CAP, split_children, splittable, window_query
 from forgecat.operators.ranking import global_position
 from forgecat.plans.enumerate import mark_windows
 from forgecat.sources import snapshots
@@ -100,7 +100,7 @@ def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out
         ok = got.where((F.col("status") == 200) & body_decodes(F.col("body")))
         counts = ok.select(*KEY, "band_index", "depth", F.try_variant_get(
             F.try_parse_json("body"), "$.total_count", "int").alias("n"))
-        more = counts.where((F.col("n") <= cap) | ~_splittable()).select(
+        more = counts.where((F.col("n") <= cap) | ~splittable()).select(
             *KEY, "band_index", "depth", window_query(*[F.col(c) for c in KEY]).alias("query"),
             F.explode(F.sequence(F.lit(2), F.greatest(F.lit(1), F.ceil(
                 F.least(F.col("n"), F.lit(cap)) / F.lit(page_size)).cast("int")))).alias("page"))
@@ -111,10 +111,10 @@ def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out
         numbered.select(*[f.name for f in S.SEARCH_PAGES.fields]).write.mode("append").parquet(pages_dir)
         landed_so_far = spark.read.schema(S.SEARCH_PAGES).parquet(pages_dir).count()
         kinds = counts.withColumn("kind", F.when(F.col("n") <= cap, "leaf").when(
-            _splittable(), "interior").otherwise("truncated"))
+            splittable(), "interior").otherwise("truncated"))
         kinds.select(*KEY, "n", "kind").write.mode("append").parquet(f"{visited_dir}/level={level}")
         split = kinds.where(F.col("kind") == "interior")
-        frontier = _children(split).join(done, KEY, "left_anti")
+        frontier = split_children(split).join(done, KEY, "left_anti")
         level += 1
     visited = spark.read.parquet(visited_dir) if level else spark.createDataFrame(
         [], "star_min int, star_max int, date_min date, date_max date, n int, kind string")

@@ -100,7 +100,8 @@ def enrich_until_drained(repos: DataFrame, attempts: DataFrame, out_dir: str, sy
     applied = planned.where(F.col("batch") <= last)
     rows = repos.join(applied.select("full_name", "batch"), "full_name")
     changes = apply_enrichment(rows, applied.drop("batch"), synced_at)
-    changes.write.partitionBy("batch").option("compression", "zstd").parquet(f"{out_dir}/batch_changes")
+    (changes.repartition("batch").write.partitionBy("batch").option("compression", "zstd")
+     .parquet(f"{out_dir}/batch_changes"))
     final = apply_enrichment(repos, applied, synced_at)
     path = snapshots.commit(final, f"{out_dir}/repos", 1, note=f"enriched in {last + 1} batches")
     return snapshots.read_snapshot(spark, path)

@@ -58,9 +58,11 @@ def build_report(repos: DataFrame, windows: DataFrame, out_dir: str, as_of) -> D
     results = []
 
     def publish(name, df, order=None, single=False, entries=None):
-        doc = sinks.summary_document(df, order, single)
-        sinks.write_summary(doc, f"{out_dir}/{name}.json")
-        results.append((name, entries if entries is not None else df.count()))
+        rows = df.persist()
+        count = entries if entries is not None else rows.count()
+        sinks.write_summary(sinks.summary_document(rows, order, single), f"{out_dir}/{name}.json")
+        rows.unpersist()
+        results.append((name, count))
 
     publish("meta", SU.meta_summary(pinned, as_of), single=True, entries=1)
     publish("top_repos", SU.top_repos(pinned), order=["rank"])

@@ -383,3 +383,10 @@ SELECT repo_id, stars, created_day FROM p
 WHERE NOT EXISTS (SELECT 1 FROM l WHERE p.stars BETWEEN l.star_min AND l.star_max
                                     AND p.created_day BETWEEN l.date_min AND l.date_max)
 """
+
+
+def skip_done_windows(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """Candidates whose four bounds do not exactly equal a finished
+    checkpoint row (leaf or interior); containment does not count."""
+    done = windows.where(F.col("done_at").isNotNull()).select(*WINDOW_KEY).distinct()
+    return candidates.join(done, WINDOW_KEY, "left_anti")

@@ -156,3 +156,22 @@ SELECT CAST(row_number() OVER (ORDER BY stars DESC NULLS LAST, full_name, repo_i
 FROM e WHERE eco_synced_at IS NULL AND full_name NOT IN (SELECT full_name FROM failed)
 ORDER BY stars DESC NULLS LAST, full_name, repo_id LIMIT 500
 """
+
+
+def enrich_live(repos: DataFrame, lookup, out_dir: str, synced_at, limit: int = 0,
+                partitions: int | None = None, sleep=None, budget: int = ENRICH_BUDGET) -> DataFrame:
+    """One pass against a live enrichment source: the pending names
+    (highest stars first, the first ``limit`` when given; 0 means all) are
+    looked up across the cluster, the attempt log is landed once below
+    ``out_dir``, and the catalog is stamped from it and committed. Names
+    that fail stay pending for the next pass; names not attempted are
+    unchanged. ``limit`` counts names attempted, not successes."""
+    import time
+
+    from forgecat.operators.fetch import fetch_enrichment, land_attempts
+    names = pending_name_priority(repos)
+    if limit:
+        names = names.orderBy(F.col("stars").desc_nulls_last(), F.col("full_name")).limit(limit)
+    log = fetch_enrichment(names, lookup, budget, partitions, sleep or time.sleep)
+    landed = land_attempts(log, f"{out_dir}/attempts")
+    return enrich_catalog(repos, landed, out_dir, synced_at, 1, budget)

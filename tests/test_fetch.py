@@ -53,3 +53,18 @@ def test_one_failure_does_not_abort_and_failures_stay_pending(spark, tmp_path):
     c = counts.first()
     assert (c["stamped"], c["failed"]) == (57, 3)
     assert enriched.where(F.col("eco_synced_at").isNull()).count() == 3
+
+
+def test_live_pass_with_a_limit_attempts_the_top_names(spark, tmp_path):
+    from forgecat.session import run_folder
+    from forgecat.sources.tables import conform_repos
+    names = [f"o/n{i}" for i in range(5)]
+    script = {n: [200] for n in names}
+    script["o/n4"] = ["boom"]
+    repos = conform_repos(spark.createDataFrame(
+        [(i, n, 100 - i, None) for i, n in enumerate(names)],
+        "repo_id bigint, full_name string, stars int, eco_synced_at timestamp_ntz"))
+    out = PE.enrich_live(repos, _scripted(script), run_folder(spark, "live-pass"), dt.datetime(2026, 7, 6),
+                         limit=2, partitions=2, sleep=lambda s: None)
+    stamped = sorted(r["full_name"] for r in out.where(F.col("eco_synced_at").isNotNull()).collect())
+    assert stamped == ["o/n0", "o/n1"]

@@ -37,3 +37,18 @@ def test_half_month_leaf_gives_half(spark):
     cell = CO.coverage_ratio(windows, repos, "2020-07-01 00:00:00").where(
         (F.col("band_index") == 0) & (F.col("month") == "2020-06")).first()
     assert cell["cov"] == 0.5
+
+
+def test_finished_enumeration_covers_every_crawled_cell(spark, sf001):
+    from forgecat.plans.enumerate import enumerate_catalog
+    from forgecat.session import run_folder
+    from forgecat.sources.tables import TableSet
+    t = TableSet(spark, sf001)
+    empty = spark.createDataFrame([], t.windows().schema)
+    windows, _ = enumerate_catalog(t.repos(), empty, run_folder(spark, "cover-test"), "2026-07-06 00:00:00",
+                                   date_to="2026-06-30")
+    cov = CO.coverage_ratio(windows, t.repos(), "2026-07-06 00:00:00")
+    crawled = cov.where(F.col("month") <= "2026-05")
+    assert crawled.where(F.col("cov") != 1.0).count() == 0
+    june = cov.where(F.col("month") == "2026-06").select("cov").distinct().collect()
+    assert [r[0] for r in june] == [1.0]

@@ -342,9 +342,14 @@ def stream_ingest_pages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bounded runs of the streaming ingest until the input is consumed,
+    then one further run with no new input, which changes nothing."""
     t = _t(spark, root)
-    return ST_I.stream_ingest(spark, t.path("search_pages"), t.repos(), run_folder(spark, "resume-ingest"),
-                              SYNCED_AT, max_files_per_trigger=1, max_runtime_s=120)
+    work = run_folder(spark, "resume-ingest")
+    ST_I.stream_ingest(spark, t.path("search_pages"), t.repos(), work, SYNCED_AT,
+                       max_files_per_trigger=1, max_runtime_s=60)
+    return ST_I.stream_ingest(spark, t.path("search_pages"), t.repos(), work, SYNCED_AT,
+                              max_files_per_trigger=1, max_runtime_s=60)
 
 
 def stream_enrichment_job(spark: SparkSession, root: str) -> DataFrame:

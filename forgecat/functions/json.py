@@ -19,15 +19,18 @@ BOOL_KINDS = ["BOOLEAN", "VOID"]
 STRING_LIST_KINDS = ["ARRAY<STRING>", "ARRAY<VOID>", "VOID"]
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON object text, or NULL when the text is not exactly
-    one JSON value that ends where the text ends."""
-    return F.when(text.rlike(r"\}\s*$"), F.try_parse_json(text))
-
-
-def parse_array(text: Column) -> Column:
-    """VARIANT of a JSON array text, or NULL (see parse_object)."""
-    return F.when(text.rlike(r"\]\s*$"), F.try_parse_json(text))
+def parse_whole(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is parsed as the first element of an array whose second one is a hash
+    of the text: whatever is left over, or closes the array early, shows
+    there, and no text holds its own hash."""
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return let(whole, lambda w: F.when(
+        (F.try_variant_get(w, "$[1]", "long") == mark) & F.variant_get(w, "$[2]", "variant").isNull(),
+        F.variant_get(w, "$[0]", "variant")))
 
 
 def kind(v: Column, path: str = "$") -> Column:

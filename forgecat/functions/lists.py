@@ -22,7 +22,7 @@ def empty_string_list() -> Column:
 
 def decode_string_list(text: Column) -> Column:
     """JSON text to ``array<string>``; never NULL."""
-    v = J.parse_array(text)
+    v = J.parse_whole(text)
     ok = J.kind(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
     arr = F.try_variant_get(v, "$", "array<string>")
     return F.when(ok, F.transform(arr, lambda x: F.coalesce(x, F.lit("")))).otherwise(

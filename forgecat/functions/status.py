@@ -15,8 +15,9 @@ def enrichment_class(status: Column, decodes: Column) -> Column:
             .otherwise("fatal"))
 
 
-def retryable_class(cls: Column) -> Column:
-    return cls.isin("rate_limited", "server_error", "no_response")
+def retryable_status(status: Column) -> Column:
+    """No response, a rate limit or a server error; never NULL."""
+    return status.isNull() | status.isin(403, 429) | status.between(500, 599)
 
 
 def search_reason(status: Column, decodes: Column) -> Column:

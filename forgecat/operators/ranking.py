@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgecat.session import run_folder, written
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank. The sort and
@@ -19,10 +21,14 @@ def global_position(df: DataFrame, order: list[Column], rank_col: str = "rank")
     """1-based position of every row in a strict total ``order`` without
     moving all rows to one task: range-partition by the order, number rows
     within each partition, and add the row counts of the partitions before
-    it (one small row per partition)."""
+    it (one small row per partition).
+
+    The numbered rows are written before they are counted: two runs of the
+    same range partitioning need not cut the rows alike."""
     parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    local = written(parted.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))),
+        run_folder(df.sparkSession, "positions"))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

@@ -8,10 +8,9 @@ copied to every cell it touches (a few for the narrow windows a bisection
 makes, a few thousand at most for a root band). The equi-join on the cell
 is then filtered by the exact inclusive bounds.
 
-The rectangle side is broadcast only when its cell count is below a checked
-bound; otherwise both sides shuffle on the cell, and adaptive execution
-splits a hot cell (such as ten-star repos on a bulk-import day) across
-tasks.
+Adaptive execution picks the join from measured sizes: a small rectangle
+side is broadcast, otherwise both sides shuffle on the cell and a hot cell
+(such as ten-star repos on a bulk-import day) is split across tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rectangle-cell table that is broadcast rather than shuffled.
-BROADCAST_CELL_LIMIT = 2_000_000
-
 
 def star_bucket(stars: Column) -> Column:
     """Power-of-two star bucket; monotone in stars, 0 for stars below 1."""
@@ -53,19 +49,13 @@ def inside(stars: Column, day: Column, prefix: str = "") -> Column:
             & day.between(F.col(f"{p}date_min"), F.col(f"{p}date_max")))
 
 
-def maybe_broadcast(cells: DataFrame, limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
-    """``cells`` with a broadcast hint when its row count is proven small
-    (one cheap count over the small side), else unchanged."""
-    return F.broadcast(cells) if cells.count() <= limit else cells
-
-
 def join_points(points: DataFrame, rects: DataFrame, how: str = "inner",
                 stars: str = "stars", day: str = "created_day") -> DataFrame:
     """Each point paired with each rectangle that contains it (``inner``),
     or the points inside no rectangle (``left_anti``). ``rects`` carries
     star_min, star_max, date_min, date_max and any payload columns."""
     pc = point_cells(points, stars, day)
-    rc = maybe_broadcast(rect_cells(rects))
+    rc = rect_cells(rects)
     cond = [pc["_sb"] == rc["_sb"], pc["_mi"] == rc["_mi"],
             pc[stars].between(rc["star_min"], rc["star_max"]),
             pc[day].between(rc["date_min"], rc["date_max"])]

@@ -10,18 +10,20 @@ the generated code after the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forgecat import schemas as S
 from forgecat.functions import duck as D
-from forgecat.operators.ranking import global_position, one_row_join, top_k
+from forgecat.operators.ranking import one_row_join, top_k
 from forgecat.operators.summaries import top_repos
 
 
 def display_rows(repos: DataFrame) -> DataFrame:
-    """All catalog rows in display form (NULL text as '')."""
+    """All rows in display form (NULL text as ''), of the catalog or of the
+    published extract, which has no ids."""
     return repos.select(
-        "repo_id", "full_name", "stars", "forks",
+        *[c for c in ["repo_id"] if c in repos.columns], "full_name", "stars", "forks",
         F.coalesce("language", F.lit("")).alias("language"),
         F.coalesce("description", F.lit("")).alias("description"),
         F.coalesce("html_url", F.lit("")).alias("html_url"),
@@ -69,7 +71,8 @@ def search(repos: DataFrame, q: str = "", lang: str = "", topics=(), limit: int
     """The ``limit`` most-starred matches (ties by full_name) with rank and
     the total match count on every row."""
     matches = display_rows(repos).where(search_filter(q, lang, topics))
-    order = [F.col("stars").desc_nulls_last(), F.col("full_name").asc(), F.col("repo_id").asc()]
+    ties = ["repo_id"] if "repo_id" in repos.columns else ["description", "html_url"]
+    order = [F.col("stars").desc_nulls_last(), F.col("full_name").asc(), *[F.col(c).asc() for c in ties]]
     top = top_k(matches, order, limit)
     total = matches.agg(F.count(F.lit(1)).alias("total"))
     return one_row_join(top, total).select(
@@ -77,6 +80,13 @@ def search(repos: DataFrame, q: str = "", lang: str = "", topics=(), limit: int
         "total")
 
 
+def search_extract(spark: SparkSession, path: str, q: str = "", lang: str = "", topics=(), limit: int = 40) -> DataFrame:
+    """``search`` over the published extract alone; NULL stars sort last and
+    show as 0."""
+    found = search(spark.read.schema(S.RANKING).parquet(path), q, lang, topics, limit)
+    return found.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("stars", "forks")})
+
+
 def search_top(repos: DataFrame, q: str = "", lang: str = "", topics=(), within: int = 1000) -> DataFrame:
     """The same filter applied to the top ``within`` rows only, with topics
     matched against the lower-cased text without lower-casing them."""
@@ -89,8 +99,9 @@ def language_facets(repos: DataFrame, within: int = 1000) -> DataFrame:
     """Rows per language among the top ``within`` ('' skipped)."""
     counts = (top_repos(repos, within).where(F.col("language") != "")
               .groupBy("language").agg(F.count(F.lit(1)).alias("count")))
-    return global_position(counts, [F.col("count").desc(), F.col("language").asc()]) \
-        .select("rank", "language", "count")
+    # At most ``within`` languages: one task ranks them.
+    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), "language"))
+    return counts.select(rank.cast("int").alias("rank"), "language", "count")
 
 
 def topic_facets(repos: DataFrame, within: int = 1000) -> DataFrame:
@@ -98,8 +109,8 @@ def topic_facets(repos: DataFrame, within: int = 1000) -> DataFrame:
     occ = top_repos(repos, within).select(F.explode("topics").alias("topic")).where(
         F.col("topic") != "")
     counts = occ.groupBy("topic").agg(F.count(F.lit(1)).alias("count"))
-    return global_position(counts, [F.col("count").desc(), F.col("topic").asc()]) \
-        .select("rank", "topic", "count")
+    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), "topic"))
+    return counts.select(rank.cast("int").alias("rank"), "topic", "count")
 
 
 # Reference SQL (DuckDB, over the stored tables) --------------------------
@@ -152,3 +163,11 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, topic) AS INTEGER) AS ran
        count(*) AS count
 FROM occ WHERE topic <> '' GROUP BY topic
 """
+
+SEARCH_EXTRACT_SQL = f"""
+WITH m AS (SELECT * FROM ({_DISPLAY}) d WHERE language = 'Python' AND {_text_sql('Kit')})
+SELECT CAST(row_number() OVER (ORDER BY stars DESC NULLS LAST, full_name, description, html_url) AS INTEGER) AS rank,
+       full_name, coalesce(stars, 0) AS stars, coalesce(forks, 0) AS forks, language, description, html_url, topics,
+       (SELECT count(*) FROM m) AS total
+FROM m ORDER BY rank LIMIT 40
+"""

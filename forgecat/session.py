@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "forgecat",
@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app: str = "forgecat",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -54,3 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/forgecat/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it as read from there, so that
+    everything built on it sees the same rows and nothing runs twice."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -121,9 +121,10 @@ def node_counts(points: DataFrame, roots: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def split_children(split: DataFrame) -> DataFrame:
+def split_children(split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both children of each window in ``split`` (band_index, depth and the
-    four bounds), by the bisection rule: stars first, then days."""
+    four bounds), by the bisection rule: stars first, then days. Columns
+    named in ``keep`` are copied to the children."""
     by_stars = F.col("star_min") < F.col("star_max")
     smid = F.col("star_min") + ((F.col("star_max") - F.col("star_min")) / F.lit(2)).cast("int")
     d0, d1 = _day_number(F.col("date_min")), _day_number(F.col("date_max"))
@@ -137,9 +138,9 @@ def split_children(split: DataFrame) -> DataFrame:
         .otherwise(win(F.col("star_min"), F.col("star_max"), F.col("date_min"), _day_of(dmid)))
     right = F.when(by_stars, win(smid + 1, F.col("star_max"), F.col("date_min"), F.col("date_max"))) \
         .otherwise(win(F.col("star_min"), F.col("star_max"), _day_of(dmid + 1), F.col("date_max")))
-    kids = split.select("band_index", (F.col("depth") + 1).alias("depth"),
+    kids = split.select(*keep, "band_index", (F.col("depth") + 1).alias("depth"),
                         F.explode(F.array(left, right)).alias("w"))
-    return kids.select("band_index", "depth", "w.*")
+    return kids.select(*keep, "band_index", "depth", "w.*")
 
 
 def splittable() -> Column:
@@ -223,6 +224,21 @@ def _non_fork_points(repos: DataFrame) -> DataFrame:
             .select("repo_id", "stars", F.to_date("created_at").alias("created_day")))
 
 
+def window_page_plan(windows: DataFrame, drain_log: DataFrame, cap: int = DEFAULT_CAP, page_size: int = 100) -> DataFrame:
+    """Pages that finished leaf windows still need and that have not landed:
+    the work list of a resumed drain. A leaf without a count needs page 1,
+    which reports it. A page has landed once any request for it was answered
+    and stored, with however many items."""
+    need = F.when(F.col("total_count").isNull(), 1).otherwise(
+        F.ceil(F.least(F.col("total_count"), F.lit(cap)) / F.lit(page_size))).cast("int")
+    leaves = windows.where(F.col("done_at").isNotNull() & ~F.col("interior").eqNullSafe(True))
+    pages = (leaves.withColumn("_need", need).where("_need > 0").select(*WINDOW_KEY, "_need").distinct()
+             .select(*WINDOW_KEY, F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("page")))
+    landed = drain_log.where((F.col("status") == 200) & F.col("items").isNotNull()).select(*WINDOW_KEY, "page")
+    return pages.join(landed, [*WINDOW_KEY, "page"], "left_anti").withColumn(
+        "query", window_query(*[F.col(c) for c in WINDOW_KEY]))
+
+
 def recount_windows(repos: DataFrame, windows: DataFrame) -> DataFrame:
     """Non-fork repos inside every recorded window (zeros included) beside
     the count the crawl reported."""
@@ -390,3 +406,14 @@ def skip_done_windows(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     checkpoint row (leaf or interior); containment does not count."""
     done = windows.where(F.col("done_at").isNotNull()).select(*WINDOW_KEY).distinct()
     return candidates.join(done, WINDOW_KEY, "left_anti")
+
+WINDOW_PAGE_PLAN_SQL = f"""
+WITH need AS (SELECT star_min, star_max, date_min, date_max,
+                     CASE WHEN total_count IS NULL THEN 1 ELSE ceil(least(total_count, 1000) / 100.0) END AS n
+              FROM crawl_windows WHERE done_at IS NOT NULL AND interior IS NOT TRUE),
+p AS (SELECT star_min, star_max, date_min, date_max, CAST(i AS INTEGER) AS page
+      FROM need, (SELECT unnest(range(1, 11)) AS i) WHERE i <= n)
+SELECT p.*, w.query FROM p JOIN ({WINDOW_QUERIES_SQL}) w USING (star_min, star_max, date_min, date_max)
+WHERE NOT EXISTS (SELECT 1 FROM drain_log d WHERE d.star_min = p.star_min AND d.star_max = p.star_max
+  AND d.date_min = p.date_min AND d.date_max = p.date_max AND d.page = p.page AND d.status = 200 AND d.items IS NOT NULL)
+"""

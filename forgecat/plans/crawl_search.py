@@ -8,8 +8,9 @@ their remaining pages. Each level's requests run in parallel across the
 cluster (one task per partition of windows) and every response, failed
 attempts included, is landed raw with an increasing ``page_id`` for the
 ingest. Windows whose bounds equal a finished checkpoint row are skipped
-with their subtrees, and the visited windows are recorded as a new
-checkpoint snapshot at the end. The loop runs once per tree level (at most
+with their subtrees. At the end the finished windows are recorded as a new
+checkpoint snapshot: a leaf once all its pages have decoded, a split window
+once its whole subtree is finished. What failed is left for the next run. The loop runs once per tree level (at most
 about 50), never once per window.
 """
 
@@ -28,6 +29,7 @@ from forgecat.operators.fetch import Response
 from forgecat.operators.keyspace import DEFAULT_CAP, split_children, splittable, window_query
 from forgecat.operators.ranking import global_position
 from forgecat.plans.enumerate import mark_windows
+from forgecat.session import written
 from forgecat.sources import snapshots
 from forgecat.sources.search_pages import body_decodes
 
@@ -73,6 +75,23 @@ def _requester(search: Callable[[str, int], Response], sleep, clock, max_attempt
     return run
 
 
+def _finished(spark, visited_dir: str, levels: int, done: DataFrame, out_dir: str) -> DataFrame:
+    """Visited windows (bounds, n, kind) with nothing left to fetch, found
+    from the deepest level up: both halves of a split window must be finished
+    now or by an earlier crawl."""
+    finished = spark.createDataFrame([], "star_min int, star_max int, date_min date, date_max date, n int, kind string")
+    below = done
+    for level in reversed(range(levels)):
+        nodes = spark.read.parquet(f"{visited_dir}/level={level}")
+        split = nodes.where(F.col("kind") == "interior").withColumn("parent", F.struct(*KEY, "n", "kind"))
+        whole = (split_children(split, keep=("parent",)).join(below, KEY, "left_semi")
+                 .groupBy("parent").agg(F.count(F.lit(1)).alias("halves")).where("halves = 2").select("parent.*"))
+        leaves = nodes.where((F.col("kind") != "interior") & F.col("drained")).select(*KEY, "n", "kind")
+        here = written(leaves.unionByName(whole), f"{out_dir}/level={level}")
+        finished, below = finished.unionByName(here), done.unionByName(here.select(*KEY)).distinct()
+    return finished
+
+
 def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out_dir: str, as_of,
                  cap: int = DEFAULT_CAP, page_size: int = 100, min_stars: int = 10,
                  max_stars: int = STAR_CEILING, date_from: str = "2007-01-01", date_to: str = "2026-06-30",
@@ -96,7 +115,8 @@ def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out
             break
         first = frontier.select(*KEY, "band_index", "depth",
                                 window_query(*[F.col(c) for c in KEY]).alias("query"), F.lit(1).alias("page"))
-        got = first.repartition(partitions).mapInPandas(request, _LANDED).checkpoint()
+        answers = f"{out_dir}/answers/level={level}"
+        got = written(first.repartition(partitions).mapInPandas(request, _LANDED), f"{answers}/first")
         ok = got.where((F.col("status") == 200) & body_decodes(F.col("body")))
         counts = ok.select(*KEY, "band_index", "depth", F.try_variant_get(
             F.try_parse_json("body"), "$.total_count", "int").alias("n"))
@@ -104,7 +124,8 @@ def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out
             *KEY, "band_index", "depth", window_query(*[F.col(c) for c in KEY]).alias("query"),
             F.explode(F.sequence(F.lit(2), F.greatest(F.lit(1), F.ceil(
                 F.least(F.col("n"), F.lit(cap)) / F.lit(page_size)).cast("int")))).alias("page"))
-        rest = more.where(F.col("page") >= 2).repartition(partitions).mapInPandas(request, _LANDED)
+        rest = written(more.where(F.col("page") >= 2).repartition(partitions).mapInPandas(request, _LANDED),
+                       f"{answers}/rest")
         level_pages = got.unionByName(rest)
         numbered = global_position(level_pages, [F.col("query"), F.col("page"), F.col("attempt")], "pos")
         numbered = numbered.withColumn("page_id", (F.col("pos") + F.lit(landed_so_far)).cast("long"))
@@ -112,13 +133,17 @@ def crawl_search(windows: DataFrame, search: Callable[[str, int], Response], out
         landed_so_far = spark.read.schema(S.SEARCH_PAGES).parquet(pages_dir).count()
         kinds = counts.withColumn("kind", F.when(F.col("n") <= cap, "leaf").when(
             splittable(), "interior").otherwise("truncated"))
-        kinds.select(*KEY, "n", "kind").write.mode("append").parquet(f"{visited_dir}/level={level}")
+        decoded = (level_pages.where((F.col("status") == 200) & body_decodes(F.col("body")))
+                   .groupBy(*KEY).agg(F.count_distinct("page").alias("pages")))
+        needed = F.greatest(F.lit(1), F.ceil(F.least(F.col("n"), F.lit(cap)) / F.lit(page_size)))
+        kinds = written(kinds.join(decoded, KEY).select(
+            *KEY, "band_index", "depth", "n", "kind", (F.col("pages") >= needed).alias("drained")),
+            f"{visited_dir}/level={level}")
         split = kinds.where(F.col("kind") == "interior")
         frontier = split_children(split).join(done, KEY, "left_anti")
         level += 1
-    visited = spark.read.parquet(visited_dir) if level else spark.createDataFrame(
-        [], "star_min int, star_max int, date_min date, date_max date, n int, kind string")
-    marked = mark_windows(windows, visited.select(*KEY, "n", "kind"), as_of, cap)
+    finished = _finished(spark, visited_dir, level, done, f"{out_dir}/finished")
+    marked = mark_windows(windows, finished, as_of, cap)
     path = snapshots.commit(marked, f"{out_dir}/crawl_windows", 1, note=f"live crawl, {level} levels")
     pages = (spark.read.schema(S.SEARCH_PAGES).parquet(pages_dir) if landed_so_far
              else spark.createDataFrame([], S.SEARCH_PAGES))

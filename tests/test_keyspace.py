@@ -30,16 +30,15 @@ def _repos(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_resume_fixture_tree_shape(spark):
-    # 50 rows per star value 10..13 on one day, cap 50: any range wider
-    # than one value exceeds the cap.
+def test_full_cells_split_by_stars_then_days(spark):
+    # 30 repos for each of three star values on each of two days, and a cap of 30.
     import datetime as dt
-    day = dt.datetime(2020, 5, 5)
-    rows = [(s * 1000 + i, s, False, day) for s in range(10, 14) for i in range(50)]
-    tree = KS.bisect_keyspace(_repos(spark, rows), cap=50, max_stars=13,
-                              date_from="2020-05-01", date_to="2020-05-31")
+    days = [dt.datetime(2018, 3, 1, 8), dt.datetime(2018, 3, 2, 20)]
+    rows = [(n, 20 + n % 3, False, days[n // 3 % 2]) for n in range(180)]
+    tree = KS.bisect_keyspace(_repos(spark, rows), cap=30, min_stars=20, max_stars=22,
+                              date_from="2018-03-01", date_to="2018-03-02")
     kinds = {r["kind"]: r["c"] for r in tree.groupBy("kind").agg(F.count("*").alias("c")).collect()}
-    assert kinds == {"leaf": 4, "interior": 3}
+    assert kinds == {"leaf": 6, "interior": 5}
 
 
 def test_leaves_tile_each_band(spark, sf001):

@@ -1,3 +1,6 @@
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +85,38 @@ def test_crawl_equals_enrich_after_ingest(spark, sf001):
     got = ST_C.crawl_catalog(spark, pages, t.repos(), t.eco_attempts(), f"{work}/c", "2026-07-06 00:00:00",
                              max_files_per_trigger=1)
     assert _same(expected, got)
+
+
+def _page(page_id, name):
+    """A landed page with one item, made up for the tests."""
+    body = json.dumps({"total_count": 1, "items": [{"id": 77, "full_name": name, "stargazers_count": 12}]})
+    return (page_id, "q", 1, 1, 200, None, None, dt.datetime(2026, 6, 23), body)
+
+
+def test_crawl_does_not_depend_on_how_pages_were_split(spark):
+    """A repo renamed between two batches gets the new name's values, and
+    pages that land after a finished run are taken in by the next."""
+    from forgecat.schemas import ECO_ATTEMPTS, REPOS, SEARCH_PAGES
+    from forgecat.streaming.crawl import crawl_catalog
+    work = run_folder(spark, "rename-test")
+    log = spark.createDataFrame([(n, 1, 200, json.dumps({"subscribers_count": s}), None, None, dt.datetime(2026, 7, 1))
+                                 for n, s in (("fen/old", 5), ("fen/new", 6), ("fen/newest", 7))], ECO_ATTEMPTS)
+    for page_id, name, subscribers in ((1, "fen/old", 5), (2, "fen/new", 6), (3, "fen/newest", 7)):
+        (spark.createDataFrame([_page(page_id, name)], SEARCH_PAGES).coalesce(1)
+         .write.mode("append").parquet(f"{work}/pages"))
+        got = crawl_catalog(spark, f"{work}/pages", spark.createDataFrame([], REPOS), log, f"{work}/run",
+                            dt.datetime(2026, 7, 6)).collect()
+        assert [(r.full_name, r.eco_subscribers) for r in got] == [(name, subscribers)]
+
+
+def test_streamed_log_with_a_gap_gives_the_batch_result(spark):
+    from forgecat.schemas import ECO_ATTEMPTS
+    from forgecat.sources.tables import conform_repos
+    from forgecat.streaming.enrichment import stream_enrichment
+    work = run_folder(spark, "gap-test")
+    spark.createDataFrame([("fen/reed", 2, 200, '{"subscribers_count": 4}', None, None,
+                            dt.datetime(2026, 7, 1))], ECO_ATTEMPTS) \
+        .write.parquet(f"{work}/log")
+    repos = conform_repos(spark.createDataFrame([(1, "fen/reed")], "repo_id bigint, full_name string"))
+    got = stream_enrichment(spark, f"{work}/log", repos, f"{work}/run", dt.datetime(2026, 7, 6)).first()
+    assert got.eco_subscribers == 4

@@ -28,7 +28,7 @@ from forgecat.plans import enumerate as PN
 from forgecat.plans import ingest as PI
 from forgecat.plans import report as PR
 from forgecat.plans import setup as PS
-from forgecat.session import run_folder
+from forgecat.session import run_folder, written
 from forgecat.streaming import crawl as ST_C
 from forgecat.streaming import enrichment as ST_E
 from forgecat.streaming import ingest as ST_I
@@ -81,6 +81,15 @@ def band_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.band_counts(_t(spark, root).repos())
 
 
+def enrichment_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    return SU.enrichment_freshness(_t(spark, root).repos(), AS_OF)
+
+
+def rising_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return SU.rising_repos(t.repos_legacy_stored(), t.repos())
+
+
 def language_shares_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.language_shares(_t(spark, root).repos())
 
@@ -138,6 +147,13 @@ def topic_facets_job(spark: SparkSession, root: str) -> DataFrame:
     return SE.topic_facets(_t(spark, root).repos())
 
 
+def search_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the extract, then search it the way the site does."""
+    path = f"{run_folder(spark, 'extract')}/ranking"
+    SK.write_ranking(_t(spark, root).repos(), path)
+    return SE.search_extract(spark, path, q=" Kit ", lang="Python")
+
+
 # Keyspace ------------------------------------------------------------------
 # Scope of the crawl the stored checkpoint belongs to.
 SCOPE_DATE_TO = "2026-06-30"
@@ -183,6 +199,11 @@ def repos_outside_leaves_job(spark: SparkSession, root: str) -> DataFrame:
     return KS.repos_outside_leaves(t.repos(), t.windows(), date_to=SCOPE_DATE_TO)
 
 
+def window_page_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return KS.window_page_plan(t.windows(), spark.read.parquet(t.path("drain_log")))
+
+
 # Coverage ------------------------------------------------------------------
 
 def coverage_months_job(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +277,12 @@ def parse_search_pages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_search_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    return SP.invalid_search_pages(_t(spark, root).search_pages())
+    """Write the quarantine and return it as written."""
+    return written(SP.invalid_search_pages(_t(spark, root).search_pages()), f"{run_folder(spark, 'quarantine')}/pages")
+
+
+def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return SP.quarantine_summary(_t(spark, root).search_pages())
 
 
 def normalize_search_items_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgecat.functions import duck as D
-from forgecat.functions.status import enrichment_class, retryable_class
+from forgecat.functions.status import enrichment_class, retryable_status
 from forgecat.functions.values import epoch_seconds
 from forgecat.operators.ranking import one_row_join
 from forgecat.sources.enrichment_docs import ECO_VALUE_NAMES, with_decoded_body
@@ -34,11 +34,12 @@ SEARCH_BUDGET = 5
 
 def classified_attempts(attempts: DataFrame) -> DataFrame:
     """Distinct (full_name, attempt) rows (exact replays count once) with
-    ok, the ten decoded eco values, class and retryable."""
-    distinct = attempts.dropDuplicates(["full_name", "attempt"])
-    decoded = with_decoded_body(distinct)
+    ok, the ten decoded eco values, class and retryable. Bodies are decoded
+    where they are read and never shuffled; ``retryable`` needs no body."""
+    decoded = with_decoded_body(attempts).drop("body")
     cls = enrichment_class(F.col("status"), F.col("ok"))
-    return decoded.withColumn("class", cls).withColumn("retryable", retryable_class(F.col("class")))
+    return (decoded.withColumn("class", cls).withColumn("retryable", retryable_status(F.col("status")))
+            .dropDuplicates(["full_name", "attempt"]))
 
 
 def attempt_outcomes(attempts: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def retry_waits(attempts: DataFrame, budget: int = ENRICH_BUDGET) -> DataFrame:
     c = considered_attempts(attempts, budget)
     waited = c.where(F.col("retryable") & (F.col("attempt") < budget)
                      & (F.col("deciding").isNull() | (F.col("attempt") < F.col("deciding"))))
-    kind = F.when(F.col("class") == "rate_limited", "rate_limit").otherwise("backoff")
+    kind = F.when(F.col("status").isin(403, 429), "rate_limit").otherwise("backoff")
     waited = waited.withColumn("kind", kind)
     before = Window.partitionBy("full_name").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
     used = F.coalesce(F.count_if(F.col("kind") == "backoff").over(before), F.lit(0))
@@ -134,11 +135,9 @@ def considered_search_attempts(pages: DataFrame, budget: int = SEARCH_BUDGET) ->
     """One row per (query, page, attempt) within the budget (the lowest
     page_id of a repeat), with reason, retryable, deciding and considered."""
     first = Window.partitionBy("query", "page", "attempt").orderBy("page_id")
-    dedup = (pages.where(F.col("attempt") <= budget)
-             .withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n"))
-    c = decoded_pages(dedup).drop("_body")
-    c = c.withColumn("retryable", F.col("status").isNull() | F.col("status").isin(403, 429)
-                     | F.col("status").between(500, 599))
+    c = decoded_pages(pages.where(F.col("attempt") <= budget)).drop("_body", "body")
+    c = c.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    c = c.withColumn("retryable", retryable_status(F.col("status")))
     c = _with_decision(c, ["query", "page"])
     return c.withColumn("considered", F.col("deciding").isNull() | (F.col("attempt") <= F.col("deciding")))
 

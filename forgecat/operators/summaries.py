@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgecat.functions.bands import BANDS, band_of, band_label
+from forgecat.functions.bands import BANDS, band_label, band_of, band_table
 from forgecat.functions.values import as_ntz
 from forgecat.functions import duck as _D
 from forgecat.operators.ranking import counts_by_index, one_row_join, top_k
@@ -137,6 +137,31 @@ def band_counts(repos: DataFrame) -> DataFrame:
                          band_label(F.col("band_index")).alias("label"), "repos")
 
 
+def enrichment_freshness(repos: DataFrame, as_of) -> DataFrame:
+    """Stamped rows per star band and the least, greatest and mean number of
+    whole days since their stamp; all eight bands, NULL days where none is
+    stamped."""
+    at = F.lit(str(as_of)).cast("timestamp_ntz")
+    days = F.floor(F.timestamp_diff("MICROSECOND", "eco_synced_at", at) / 86_400_000_000).cast("int")
+    ages = (repos.where(F.col("eco_synced_at").isNotNull())
+            .select(band_of(F.col("stars")).alias("band_index"), days.alias("days")).groupBy("band_index")
+            .agg(F.count(F.lit(1)).alias("stamped"), F.min("days").alias("newest_days"),
+                 F.max("days").alias("oldest_days"), F.avg("days").alias("avg_days")))
+    return (band_table(repos.sparkSession).join(F.broadcast(ages), "band_index", "left")
+            .select("band_index", "label", F.coalesce("stamped", F.lit(0)).alias("stamped"), "newest_days",
+                    "oldest_days", "avg_days"))
+
+
+def rising_repos(earlier: DataFrame, current: DataFrame, limit: int = 1000) -> DataFrame:
+    """The ``limit`` repos that gained the most stars between two catalog
+    snapshots, matched by id."""
+    before = earlier.select("repo_id", F.col("stars").alias("previous_stars"))
+    gained = (current.select("repo_id", "full_name", "stars").join(before, "repo_id")
+              .withColumn("gained", F.col("stars").cast("long") - F.col("previous_stars")).where("gained > 0"))
+    order = [F.col("gained").desc(), F.col("full_name").asc(), F.col("repo_id").asc()]
+    return top_k(gained, order, limit).select("rank", "repo_id", "full_name", "stars", "previous_stars", "gained")
+
+
 def share_of_max(df: DataFrame, value: str, share: str) -> DataFrame:
     """value / max(1, largest value) over a bounded summary."""
     largest = F.max(value).over(Window.partitionBy())
@@ -251,3 +276,18 @@ SELECT CAST(row_number() OVER (ORDER BY stars DESC NULLS LAST, full_name, repo_i
 FROM repos WHERE eco_synced_at IS NULL
 ORDER BY stars DESC NULLS LAST, full_name, repo_id LIMIT 500
 """
+
+RISING_REPOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY r.stars - e.stars DESC, r.full_name, r.repo_id) AS INTEGER) AS rank, r.repo_id,
+       r.full_name, r.stars, e.stars AS previous_stars, CAST(r.stars - e.stars AS BIGINT) AS gained
+FROM repos r JOIN repos_legacy e USING (repo_id) WHERE r.stars > e.stars ORDER BY rank LIMIT 1000
+"""
+
+ENRICHMENT_FRESHNESS_SQL = f"""
+WITH a AS (SELECT {_D.band_of('stars')} AS bi,
+                  CAST(floor((epoch_us(TIMESTAMP '2026-07-06') - epoch_us(eco_synced_at)) / 86400000000.0) AS INTEGER) AS d
+           FROM repos WHERE eco_synced_at IS NOT NULL)
+SELECT CAST(b.band_index AS INTEGER) AS band_index, b.label, count(a.d) AS stamped, min(a.d) AS newest_days,
+       max(a.d) AS oldest_days, avg(a.d) AS avg_days
+FROM {_D.BANDS_VALUES} LEFT JOIN a ON a.bi = b.band_index GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from forgecat import schemas as S
 from forgecat.operators.attempts import ENRICH_BUDGET, RESOLVE_ATTEMPTS_SQL, resolve_attempts
 from forgecat.operators.merge import apply_enrichment
 from forgecat.operators.ranking import global_position
+from forgecat.session import run_folder, written
 from forgecat.sources import snapshots
 from forgecat.sources.enrichment_docs import FLATTEN_ENRICHMENT_SQL
 from forgecat.plans.ingest import INGEST_SEARCH_PAGES_SQL
@@ -37,10 +38,12 @@ def enrich_pass(repos: DataFrame, attempts: DataFrame, synced_at, limit: int = 0
                 budget: int = ENRICH_BUDGET) -> tuple[DataFrame, DataFrame]:
     """One pass over pending names, highest stars first. ``limit`` counts
     names attempted (0: all). Returns the new catalog (not yet written) and
-    a one-row DataFrame of stamped and failed name counts."""
+    a one-row DataFrame of stamped and failed name counts. The log is
+    resolved once and written; both results read that."""
     res = resolve_pending(repos, attempts, budget)
     if limit:
         res = res.orderBy(F.col("stars").desc_nulls_last(), F.col("full_name")).limit(limit)
+    res = written(res, run_folder(repos.sparkSession, "resolved"))
     counts = res.agg(F.count_if(F.col("outcome").isin("found", "not_found")).alias("stamped"),
                      F.count_if(F.col("outcome") == "failed").alias("failed"))
     return apply_enrichment(repos, res, synced_at), counts

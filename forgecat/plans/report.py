@@ -1,9 +1,9 @@
 """The published report: eight outputs from one pinned catalog snapshot.
 
-The catalog is conformed once and checkpointed (written below the shared
-checkpoint folder and read back), so every output reads the same rows even
-if the source changes while the report runs, and no output recomputes the
-JSON decoding of the lists. Outputs are written in a fixed order and the
+The catalog is conformed once and pinned (written as Parquet and read back),
+so every output reads the same rows even if the source changes while the
+report runs, reads only the columns it needs, and does not decode the JSON
+lists again. Outputs are written in a fixed order and the
 job stops at the first failure.
 """
 
@@ -19,7 +19,7 @@ from forgecat.operators import health as HE
 from forgecat.operators import summaries as SU
 from forgecat.functions.bands import band_table
 from forgecat.operators.ranking import one_row_join
-from forgecat.session import checkpoint_root
+from forgecat.session import run_folder, written
 from forgecat.sources import sinks
 
 _RESULT = "output string, entries long"
@@ -51,9 +51,8 @@ def build_report(repos: DataFrame, windows: DataFrame, out_dir: str, as_of) -> D
     languages, coverage and health below ``out_dir`` (replacing earlier
     outputs) and return one row per output with its entry count."""
     spark = repos.sparkSession
-    checkpoint_root(spark)
-    pinned = repos.checkpoint()
-    wins = windows.checkpoint()
+    pin = run_folder(spark, "report-pin")
+    pinned, wins = written(repos, f"{pin}/repos"), written(windows, f"{pin}/crawl_windows")
     n_months = CO.coverage_months(pinned, as_of).count()
     results = []
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forgecat import schemas as S
 from forgecat.sources import snapshots
-from forgecat.sources.tables import conform_repos, read_repos_stored, read_windows
+from forgecat.sources.tables import read_repos_stored, read_windows
 
 _RESULT = "table_name string, n_columns int, n_rows long"
 
@@ -21,6 +21,13 @@ def _current(spark: SparkSession, table_dir: str, expected: list[str]):
     return df if df.columns == expected else None
 
 
+def with_missing_columns(repos: DataFrame) -> DataFrame:
+    """``repos`` with every column of the current layout: stored ones as they
+    are (lists stay JSON text), new ones NULL."""
+    return repos.select(*[F.col(f.name) if f.name in repos.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in S.REPOS_STORED.fields])
+
+
 def init_catalog(spark: SparkSession, repos_path: str, windows_path: str, catalog_dir: str) -> DataFrame:
     """Ensure ``<catalog_dir>/repos`` and ``<catalog_dir>/crawl_windows``
     hold a snapshot in the current layout. A table already current is left
@@ -30,7 +37,7 @@ def init_catalog(spark: SparkSession, repos_path: str, windows_path: str, catalo
     table_name, n_columns, n_rows."""
     out = []
     for name, source, expected in [
-        ("repos", lambda: conform_repos(read_repos_stored(spark, repos_path)), S.REPOS_COLUMNS),
+        ("repos", lambda: read_repos_stored(spark, repos_path), S.REPOS_COLUMNS),
         ("crawl_windows", lambda: read_windows(spark, windows_path), S.CRAWL_WINDOWS.fieldNames()),
     ]:
         table_dir = f"{catalog_dir}/{name}"
@@ -40,7 +47,7 @@ def init_catalog(spark: SparkSession, repos_path: str, windows_path: str, catalo
             version = 1 if prev is None else prev[0] + 1
             base = source() if prev is None else snapshots.read_snapshot(spark, prev[1])
             if name == "repos":
-                base = conform_repos(base)
+                base = with_missing_columns(base)
             elif "interior" not in base.columns:
                 base = base.withColumn("interior", F.lit(False))
             path = snapshots.commit(base.select(*expected), table_dir, version, note="init")

@@ -52,13 +52,13 @@ def variant_decodes(v: Column) -> Column:
 
 def body_decodes(body: Column) -> Column:
     """True when ``body`` is a decodable search response."""
-    return J.let(J.parse_object(body), variant_decodes)
+    return J.let(J.parse_whole(body), variant_decodes)
 
 
 def _decode(body: Column) -> Column:
     """{ok, b}: decodability and the typed body, from one parse."""
     body_type = S.SEARCH_BODY.simpleString()
-    return J.let(J.parse_object(body), lambda v: F.struct(
+    return J.let(J.parse_whole(body), lambda v: F.struct(
         variant_decodes(v).alias("ok"), F.try_variant_get(v, "$", body_type).alias("b")))
 
 
@@ -118,6 +118,18 @@ def invalid_search_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "query", "page", "attempt", "status", "reason"))
 
 
+def quarantine_summary(pages: DataFrame) -> DataFrame:
+    """Quarantined rows per query and reason, beside all landed rows of the
+    query and all quarantined rows of the reason."""
+    marks = decoded_pages(pages).select("query", F.when(~F.col("decodes"), F.col("reason")).alias("reason"))
+    counts = marks.groupBy("query", "reason").agg(F.count(F.lit(1)).alias("quarantined"))
+    landed = counts.groupBy("query").agg(F.sum("quarantined").alias("query_landed"))
+    bad = counts.where(F.col("reason").isNotNull())
+    reasons = bad.groupBy("reason").agg(F.sum("quarantined").alias("reason_quarantined"))
+    return (bad.join(landed, "query").join(F.broadcast(reasons), "reason")
+            .select("query", "reason", "quarantined", "query_landed", "reason_quarantined"))
+
+
 def normalize_items(items: DataFrame, synced_at) -> DataFrame:
     """Search items (from ``search_items``) to catalog-shaped ingest rows
     keyed by page_id and position. Absent text is '', absent numbers 0,
@@ -239,3 +251,10 @@ SELECT item_id AS repo_id, arg_max(page_id, (page_id, position)) AS page_id,
        arg_max(item_stars, (page_id, position)) AS stars, count(*) AS seen
 FROM ({PARSE_SEARCH_PAGES_SQL}) p WHERE item_id IS NOT NULL GROUP BY item_id
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS ({INVALID_SEARCH_PAGES_SQL})
+SELECT query, reason, count(*) AS quarantined, (SELECT count(*) FROM search_pages s WHERE s.query = q.query) AS query_landed,
+       (SELECT count(*) FROM q r WHERE r.reason = q.reason) AS reason_quarantined
+FROM q GROUP BY query, reason
+"""

@@ -11,6 +11,10 @@ from forgecat.functions.lists import clean_string_list, encode_string_list
 from forgecat.operators.summaries import ranking_view
 
 
+#: A field without value is written as null, not left out.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
 def catalog_text_lists(repos: DataFrame) -> DataFrame:
     """repo_id and the three lists as compact JSON text (an empty list is
     the text ``null``, the stored form of an absent list)."""
@@ -21,10 +25,10 @@ def catalog_text_lists(repos: DataFrame) -> DataFrame:
 def write_ranking(repos: DataFrame, path: str) -> None:
     """Write the search extract: every row as the seven display columns,
     sorted by stars descending (NULL last), ZSTD Parquet, replacing the
-    previous extract. The global sort range-partitions by stars, so each
-    output file holds one star range and readers skip files by the stars
-    statistics."""
-    (ranking_view(repos).orderBy(F.col("stars").desc_nulls_last())
+    previous extract. The global sort range-partitions by stars and name, so
+    readers skip files by the stars statistics and the many repos of one star
+    count spread over several files."""
+    (ranking_view(repos).orderBy(F.col("stars").desc_nulls_last(), "full_name")
      .write.mode("overwrite").option("compression", "zstd").parquet(path))
 
 
@@ -45,11 +49,11 @@ def summary_document(df: DataFrame, order: list[str] | None = None, single: bool
     """One row holding one JSON text: an object for a one-row summary
     (``single``) or an array of objects in ``order`` ([] when empty)."""
     if single:
-        return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+        return df.select(F.to_json(F.struct(*df.columns), KEEP_NULLS).alias("value"))
     key = [F.col(c) for c in (order or [])]
     packed = df.select(F.struct(*key, F.struct(*df.columns).alias("_row")).alias("_e"))
     docs = packed.agg(F.sort_array(F.collect_list("_e")).alias("_all"))
-    return docs.select(F.coalesce(F.to_json(F.transform("_all", lambda e: e["_row"])),
+    return docs.select(F.coalesce(F.to_json(F.transform("_all", lambda e: e["_row"]), KEEP_NULLS),
                                   F.lit("[]")).alias("value"))
 
 

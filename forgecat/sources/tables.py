@@ -112,6 +112,8 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Feeds repeat unknown keys now and then; the last one counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["repos", "repos_legacy", "search_pages", "eco_attempts", "crawl_windows"]
+TABLES = ["repos", "repos_legacy", "search_pages", "eco_attempts", "crawl_windows", "drain_log"]
 
 
 def duck(root):

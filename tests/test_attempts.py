@@ -35,26 +35,25 @@ def _log(spark, statuses, body='{"subscribers_count": 1}'):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_recovered_server_errors(spark):
-    log = _log(spark, [520, 520, 200])
-    r = AT.resolve_attempts(log).first()
-    assert (r["outcome"], r["deciding_attempt"], r["attempts_used"]) == ("found", 3, 3)
-    s = AT.retry_stats(log).first()
-    assert (s["server_errors"], s["retries"], s["total_wait_s"]) == (2, 2, 3.0)
-
-
-def test_exhausted_budget(spark):
-    log = _log(spark, [520, 520, 520, 520])
-    assert AT.resolve_attempts(log).first()["outcome"] == "failed"
-    s = AT.retry_stats(log).first()
-    assert (s["server_errors"], s["retries"], s["total_wait_s"]) == (4, 3, 7.0)
-
-
-def test_not_found_is_terminal(spark):
-    log = _log(spark, [404])
-    assert AT.resolve_attempts(log).first()["outcome"] == "not_found"
-    s = AT.retry_stats(log).first()
-    assert (s["server_errors"], s["retries"]) == (0, 0)
+@pytest.mark.parametrize("statuses,outcome,used,errors,retries,wait", [
+    ([None, 502, 404], "not_found", 3, 1, 2, 3.0),
+    ([504, 200, 200], "found", 2, 1, 1, 1.0),
+    ([None, None, 500, None, 200], "failed", 4, 1, 3, 7.0),
+    ([410, 200], "failed", 1, 0, 0, 0.0),
+])
+def test_outcomes_and_waits(spark, statuses, outcome, used, errors, retries, wait):
+    log = _log(spark, statuses)
+    r, s = AT.resolve_attempts(log).first(), AT.retry_stats(log).first()
+    assert (r["outcome"], r["attempts_used"]) == (outcome, used)
+    assert (s["server_errors"], s["retries"], s["total_wait_s"]) == (errors, retries, wait)
+
+
+def test_bodies_are_not_shuffled(spark, sf001):
+    for job in (jobs.attempt_outcomes_job, jobs.retry_waits_job, jobs.flatten_enrichment_job,
+                jobs.resolve_search_attempts_job):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        above = plan[:plan.rindex("Exchange")]
+        assert "body#" not in above
 
 
 def test_rate_limit_waits_do_not_double_backoff(spark):

@@ -25,18 +25,19 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
-def test_half_month_leaf_gives_half(spark):
-    repos = spark.createDataFrame(
-        [(1, 15, dt.datetime(2020, 6, 15))], "repo_id bigint, stars int, created_at timestamp_ntz")
-    done = dt.datetime(2020, 7, 1)
+def test_part_of_a_cell_counts_by_area(spark):
+    repos = spark.createDataFrame([(1, 30, dt.datetime(2019, 4, 9))], "repo_id bigint, stars int, created_at timestamp_ntz")
+    done = dt.datetime(2019, 5, 3)
+    # 12 of 30 days and 15 of 30 star values: a fifth of the cell.
     windows = spark.createDataFrame([
-        (10, 19, dt.date(2020, 6, 1), dt.date(2020, 6, 15), 1, 1, done, False),
-        (10, 19, dt.date(2020, 6, 1), dt.date(2020, 6, 30), 1, None, done, True),
+        (20, 34, dt.date(2019, 4, 4), dt.date(2019, 4, 15), 1, 1, done, False),
+        (20, 49, dt.date(2019, 4, 1), dt.date(2019, 4, 30), 1, None, done, True),
+        (35, 49, dt.date(2019, 4, 1), dt.date(2019, 4, 30), 1, 1, None, False),
     ], "star_min int, star_max int, date_min date, date_max date, total_count int, fetched int, "
        "done_at timestamp_ntz, interior boolean")
-    cell = CO.coverage_ratio(windows, repos, "2020-07-01 00:00:00").where(
-        (F.col("band_index") == 0) & (F.col("month") == "2020-06")).first()
-    assert cell["cov"] == 0.5
+    cell = CO.coverage_ratio(windows, repos, "2019-05-04 00:00:00").where(
+        (F.col("band_index") == 1) & (F.col("month") == "2019-04")).first()
+    assert cell["cov"] == 0.2
 
 
 def test_finished_enumeration_covers_every_crawled_cell(spark, sf001):

@@ -41,8 +41,8 @@ def test_retry_policy_in_the_log(spark):
 
 
 def test_one_failure_does_not_abort_and_failures_stay_pending(spark, tmp_path):
-    names = [f"o/r{i}" for i in range(60)]
-    script = {n: ([500] if i in (3, 17, 42) else [200]) for i, n in enumerate(names)}
+    names = [f"mill/part-{i}" for i in range(26)]
+    script = {n: ([500] if i % 6 == 5 else [200]) for i, n in enumerate(names)}
     log = fetch_enrichment(_names(spark, names), _scripted(script), partitions=4, sleep=lambda s: None)
     repos = spark.createDataFrame(
         [(i, n, 10 + i, None) for i, n in enumerate(names)],
@@ -51,8 +51,8 @@ def test_one_failure_does_not_abort_and_failures_stay_pending(spark, tmp_path):
     catalog = conform_repos(repos)
     enriched, counts = PE.enrich_pass(catalog, log, dt.datetime(2026, 7, 6))
     c = counts.first()
-    assert (c["stamped"], c["failed"]) == (57, 3)
-    assert enriched.where(F.col("eco_synced_at").isNull()).count() == 3
+    assert (c["stamped"], c["failed"]) == (22, 4)
+    assert enriched.where(F.col("eco_synced_at").isNull()).count() == 4
 
 
 def test_live_pass_with_a_limit_attempts_the_top_names(spark, tmp_path):

@@ -21,26 +21,26 @@ def _bands(spark, lo, hi):
 def test_star_bands_full_and_clipped(spark):
     full = _bands(spark, 10, 10_000_000)
     assert len(full) == 8 and full[0] == (5000, 10_000_000) and full[-1] == (10, 19)
-    assert _bands(spark, 1000, 10_000_000) == [(5000, 10_000_000), (1000, 4999)]
-    assert _bands(spark, 10, 300) == [(200, 300), (100, 199), (50, 99), (20, 49), (10, 19)]
-    assert _bands(spark, 15, 49) == [(20, 49), (15, 19)]
+    assert _bands(spark, 60, 777) == [(500, 777), (200, 499), (100, 199), (60, 99)]
+    assert _bands(spark, 33, 33) == [(33, 33)]
+    assert _bands(spark, 1, 9) == []
 
 
 def _catalog(spark, rows, cols):
     return conform_repos(spark.createDataFrame(rows, cols))
 
 
-def test_health_fixture(spark):
-    rows = [(1, "a/one", 10, 0.1, '["readme","security"]', 4.0, dt.datetime(2026, 7, 1)),
-            (2, "a/two", 20, 0.9, '["readme"]', None, dt.datetime(2026, 7, 1)),
-            (3, "a/three", None, None, None, None, None)]
+def test_health_of_a_small_catalog(spark):
+    at = dt.datetime(2026, 5, 4)
+    rows = [(1, "loom/warp", 3, 0.55, '["license"]', 7.0, at), (2, "loom/weft", 8, 0.41, '["funding","license"]', 2.0, at),
+            (3, "loom/heddle", 1, 0.99, "[]", 6.0, at), (4, "loom/reed", None, None, None, None, at)]
     repos = _catalog(spark, rows, "repo_id bigint, full_name string, eco_subscribers int, eco_dds double, "
                                   "eco_files string, eco_scorecard_score double, eco_synced_at timestamp_ntz")
     h = HE.health_summary(repos).first()
-    assert h["enriched_stats"] == 2
-    assert [b["repos"] for b in h["dds_buckets"]] == [1, 0, 0, 0, 1]
-    assert [(f["kind"], f["present"], f["rate"]) for f in h["files"]] == [("readme", 2, 1.0), ("security", 1, 0.5)]
-    assert (h["scorecard_count"], h["scorecard_avg"]) == (1, 4.0)
+    assert h["enriched_stats"] == 3
+    assert sum(b["repos"] for b in h["dds_buckets"]) == 3 and h["dds_buckets"][4]["repos"] == 1
+    assert [(f["kind"], f["present"], f["rate"]) for f in h["files"]] == [("license", 2, 1.0), ("funding", 1, 0.5)]
+    assert (h["scorecard_count"], h["scorecard_avg"]) == (3, 5.0)
 
 
 def test_dds_edges(spark):

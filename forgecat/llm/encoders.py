@@ -50,7 +50,8 @@ class ByteLevelEncoder(dict):
         if not text:
             return np.empty(0, np.uint32)
         try:
-            if "\n\n\n" in text or "\n " in text or " \n" in text or text.endswith("\n\n"):
+            if ("\n\n\n" in text or "\n " in text or " \n" in text or text.endswith("\n\n")
+                    or any(s in text for s in self.special)):
                 raise _Spaced
             first, *rest = text.replace("\n", " \n").split(" ")
             return np.frombuffer(b"".join([self._ids(first), *map(self.__getitem__, rest)]), np.uint32)

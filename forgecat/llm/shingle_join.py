@@ -14,10 +14,10 @@ from forgecat.llm.common import WordHashes, bucket_tiles, by_tile, mixed, staged
 from forgecat.llm.components import connected_components
 
 #: Minimum hashes per bucket key and keys per set. Two sets of similarity s
-#: share no key with a chance of (1 - s ** KEY_HASHES) ** KEYS: 1e-9 at 0.85.
-KEY_HASHES, KEYS = 4, 28
+#: share no key with a chance of (1 - s ** KEY_HASHES) ** KEYS: below 1e-9 at 0.85.
+KEY_HASHES, KEYS = 5, 36
 #: Signature bits per shingle at least, and most bits of a signature.
-SPARSE, MOST_BITS = 4, 1 << 15
+SPARSE, MOST_BITS = 2, 1 << 15
 
 _RNG = np.random.default_rng(2024)
 _FLIPS = _RNG.integers(0, 1 << 32, KEYS * KEY_HASHES, dtype=np.uint32)[:, None]
@@ -116,41 +116,44 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
                 hashes = shingle_hashes(text, words, size)
                 n = len(hashes)
                 if not n:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-                rows.append((n, digest, bucket_keys(hashes), signature(hashes, band_of(n)).tobytes()))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set", "keys", "bits"]).assign(doc_id=batch["doc_id"])
+                keys = bucket_keys(hashes)
+                rows.append((n, digest, keys, keys.astype(np.uint32).tobytes(),
+                             signature(hashes, band_of(n)).tobytes()))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set", "keys", "marks", "bits"]).assign(doc_id=batch["doc_id"])
 
     sets = staged(spark, docs.select("doc_id", "text").mapInPandas(
-        summaries, "doc_id long, n_shingles long, set binary, keys array<long>, bits binary"), "shingle-sets")
+        summaries, "doc_id long, n_shingles long, set binary, keys array<long>, marks binary, bits binary"),
+        "shingle-sets")
     classes = (sets.where("set is not null and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("id")))
     classes = staged(spark, classes, "set-classes")
     # Sets of fewer shingles than this can only link with equal ones.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
     chosen = staged(spark, sets.where(F.col("n_shingles") >= least)
                     .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.col("doc_id").alias("id"), "n_shingles", "keys", "bits"), "set-signatures")
+                    .select(F.col("doc_id").alias("id"), "n_shingles", "keys", "marks", "bits"), "set-signatures")
     band = F.floor(F.log2(F.col("n_shingles") + 0.5)).cast("int")
     lower = F.floor(F.log2(F.ceil(F.col("n_shingles") * percent / 100) + 0.5)).cast("int")
     members = (chosen.withColumn("band", F.explode(F.array_distinct(F.array(band, lower))))
                .select("id", "band", F.posexplode("keys").alias("place", "key"))
-               .select("id", "band", "place", F.xxhash64("band", "key").alias("bucket")))
-    tiles = bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "band", "place")
+               .select("id", (F.col("band") * KEYS + F.col("place")).alias("slot"), F.xxhash64("band", "key").alias("bucket")))
+    tiles = bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "slot")
 
     def candidates(tile: pd.DataFrame) -> pd.DataFrame | None:
-        band, place = tile["band"].iloc[0], tile["place"].iloc[0]
+        band, place = divmod(int(tile["slot"].iloc[0]), KEYS)
         _, may = passing(tile, _aligned(tile["bits"], band), percent)
         a, b = np.nonzero(may)
         if place and len(a):
-            keys = np.stack(tile["keys"].to_numpy())[:, :place]
+            keys = np.stack([np.frombuffer(m, np.uint32) for m in tile["marks"]])[:, :place]
             first = np.concatenate([~(keys[a[i:i + 65536]] == keys[b[i:i + 65536]]).any(axis=1)
                                     for i in range(0, len(a), 65536)])
             a = a[first]
         rows = np.unique(a)
         return tile.iloc[rows][["tile", "block", "other", "id"]] if len(rows) else None
 
-    found = staged(spark, by_tile(tiles.join(chosen, "id"), candidates, "tile long, block int, other int, id long"),
+    found = staged(spark, by_tile(tiles.join(chosen.drop("keys"), "id"), candidates, "tile long, block int, other int, id long"),
                    "possible-links")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -139,7 +139,10 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     members = (chosen.withColumn("band", F.explode(F.array_distinct(F.array(band, lower))))
                .select("id", "band", F.posexplode("keys").alias("place", "key"))
                .select("id", (F.col("band") * KEYS + F.col("place")).alias("slot"), F.xxhash64("band", "key").alias("bucket")))
-    tiles = bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "slot")
+    tiles = staged(spark, bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "slot"), "tiles")
+    # Most texts share no bucket; their signatures stay where they are.
+    met = staged(spark, tiles.select("id").distinct(), "tile-ids")
+    signatures = chosen.drop("keys").join(met, "id", "left_semi")
 
     def candidates(tile: pd.DataFrame) -> pd.DataFrame | None:
         band, place = divmod(int(tile["slot"].iloc[0]), KEYS)
@@ -153,7 +156,7 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
         rows = np.unique(a)
         return tile.iloc[rows][["tile", "block", "other", "id"]] if len(rows) else None
 
-    found = staged(spark, by_tile(tiles.join(chosen.drop("keys"), "id"), candidates, "tile long, block int, other int, id long"),
+    found = staged(spark, by_tile(tiles.join(signatures, "id"), candidates, "tile long, block int, other int, id long"),
                    "possible-links")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -131,9 +131,9 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     classes = staged(spark, classes, "set-classes")
     # Sets of fewer shingles than this can only link with equal ones.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
-    chosen = staged(spark, sets.where(F.col("n_shingles") >= least)
-                    .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.col("doc_id").alias("id"), "n_shingles", "keys", "marks", "bits"), "set-signatures")
+    linkable = sets.where(F.col("n_shingles") >= least).withColumnRenamed("doc_id", "id")
+    chosen = staged(spark, linkable.select("id", "n_shingles", "keys").join(classes.select("id"), "id", "left_semi"),
+                    "set-keys")
     band = F.floor(F.log2(F.col("n_shingles") + 0.5)).cast("int")
     lower = F.floor(F.log2(F.ceil(F.col("n_shingles") * percent / 100) + 0.5)).cast("int")
     members = (chosen.withColumn("band", F.explode(F.array_distinct(F.array(band, lower))))
@@ -142,22 +142,28 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     tiles = staged(spark, bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "slot"), "tiles")
     # Most texts share no bucket; their signatures stay where they are.
     met = staged(spark, tiles.select("id").distinct(), "tile-ids")
-    signatures = chosen.drop("keys").join(met, "id", "left_semi")
+    signatures = linkable.select("id", "n_shingles", "marks", "bits").join(met, "id", "left_semi")
+    # Only marks of buckets that come before a tile's own are compared there.
+    earlier = F.substring("marks", F.lit(1), F.col("slot") % KEYS * 4)
 
     def candidates(tile: pd.DataFrame) -> pd.DataFrame | None:
-        band, place = divmod(int(tile["slot"].iloc[0]), KEYS)
+        slots = tile["slot"].to_numpy()
+        if (slots != slots[0]).any():  # buckets whose hashes collide
+            parts = [part for _, own in tile.groupby("slot") if (part := candidates(own)) is not None]
+            return pd.concat(parts) if parts else None
+        band, place = divmod(int(slots[0]), KEYS)
         _, may = passing(tile, _aligned(tile["bits"], band), percent)
         a, b = np.nonzero(may)
         if place and len(a):
-            keys = np.stack([np.frombuffer(m, np.uint32) for m in tile["marks"]])[:, :place]
+            keys = np.stack([np.frombuffer(m, np.uint32) for m in tile["marks"]])
             first = np.concatenate([~(keys[a[i:i + 65536]] == keys[b[i:i + 65536]]).any(axis=1)
                                     for i in range(0, len(a), 65536)])
             a = a[first]
         rows = np.unique(a)
         return tile.iloc[rows][["tile", "block", "other", "id"]] if len(rows) else None
 
-    found = staged(spark, by_tile(tiles.join(signatures, "id"), candidates, "tile long, block int, other int, id long"),
-                   "possible-links")
+    found = staged(spark, by_tile(tiles.join(signatures, "id").withColumn("marks", earlier), candidates,
+                                  "tile long, block int, other int, id long"), "possible-links")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()

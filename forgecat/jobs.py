@@ -90,6 +90,11 @@ def rising_repos_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.rising_repos(t.repos_legacy_stored(), t.repos())
 
 
+def catalog_diff_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return SU.catalog_diff(conform_repos(t.repos_legacy_stored()), t.repos())
+
+
 def language_shares_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.language_shares(_t(spark, root).repos())
 

@@ -14,6 +14,9 @@ from forgecat.functions.bands import BANDS, band_label, band_of, band_table
 from forgecat.functions.values import as_ntz
 from forgecat.functions import duck as _D
 from forgecat.operators.ranking import counts_by_index, one_row_join, top_k
+from forgecat.schemas import INGEST_COLUMNS
+
+COMPARED_COLUMNS = [c for c in INGEST_COLUMNS if c != "source_synced_at"]
 
 
 
@@ -162,6 +165,23 @@ def rising_repos(earlier: DataFrame, current: DataFrame, limit: int = 1000) -> D
     return top_k(gained, order, limit).select("rank", "repo_id", "full_name", "stars", "previous_stars", "gained")
 
 
+def catalog_diff(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Repos that two catalog snapshots do not hold alike, matched by id:
+    added, removed or changed, with the ingest columns that differ. The sync
+    stamp and enrichment are not compared."""
+    values = F.struct(*COMPARED_COLUMNS)
+    both = (earlier.select("repo_id", values.alias("old"))
+            .join(current.select("repo_id", values.alias("new")), "repo_id", "full"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+                                          for c in COMPARED_COLUMNS]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return (both.select("repo_id", change.alias("change"), differing.alias("changed_columns"))
+            .where(F.col("change").isNotNull())
+            .withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns"))
+                        .otherwise(F.array().cast("array<string>"))))
+
+
 def share_of_max(df: DataFrame, value: str, share: str) -> DataFrame:
     """value / max(1, largest value) over a bounded summary."""
     largest = F.max(value).over(Window.partitionBy())
@@ -283,6 +303,19 @@ SELECT CAST(row_number() OVER (ORDER BY r.stars - e.stars DESC, r.full_name, r.r
 FROM repos r JOIN repos_legacy e USING (repo_id) WHERE r.stars > e.stars ORDER BY rank LIMIT 1000
 """
 
+_DIFFERING = ", ".join(
+    f"CASE WHEN {_D.string_list('e.topics')} <> {_D.string_list('r.topics')} THEN 'topics' END" if c == "topics"
+    else f"CASE WHEN e.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in COMPARED_COLUMNS)
+
+CATALOG_DIFF_SQL = f"""
+WITH d AS (SELECT coalesce(e.repo_id, r.repo_id) AS repo_id,
+                  CASE WHEN e.repo_id IS NULL THEN 'added' WHEN r.repo_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+                  CASE WHEN e.repo_id IS NULL OR r.repo_id IS NULL THEN []::VARCHAR[]
+                       ELSE list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns
+           FROM repos_legacy e FULL JOIN repos r ON e.repo_id = r.repo_id)
+SELECT * FROM d WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
 ENRICHMENT_FRESHNESS_SQL = f"""
 WITH a AS (SELECT {_D.band_of('stars')} AS bi,
                   CAST(floor((epoch_us(TIMESTAMP '2026-07-06') - epoch_us(eco_synced_at)) / 86400000000.0) AS INTEGER) AS d

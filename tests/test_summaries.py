@@ -16,6 +16,7 @@ CASES = [
     (jobs.language_shares_job, SU.LANGUAGE_SHARES_SQL),
     (jobs.trend_shares_job, SU.TREND_SHARES_SQL),
     (jobs.pending_enrichment_job, SU.PENDING_ENRICHMENT_SQL),
+    (jobs.catalog_diff_job, SU.CATALOG_DIFF_SQL),
 ]
 
 

@@ -20,12 +20,15 @@ from forgecat.operators import attempts as AT
 from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
+from forgecat.operators import landed_windows as LW
 from forgecat.operators import search as SE
 from forgecat.operators import summaries as SU
 from forgecat.operators import items as IT
+from forgecat.operators import topics as TO
 from forgecat.plans import enrich as PE
 from forgecat.plans import enumerate as PN
 from forgecat.plans import ingest as PI
+from forgecat.plans import refresh as PF
 from forgecat.plans import report as PR
 from forgecat.plans import setup as PS
 from forgecat.session import run_folder, written
@@ -36,6 +39,7 @@ from forgecat.streaming import retry_stats as ST_R
 from forgecat.sources import enrichment_docs as ED
 from forgecat.sources import search_pages as SP
 from forgecat.sources import sinks as SK
+from forgecat.sources import snapshots as SN
 from forgecat.sources.tables import TableSet, conform_repos
 
 AS_OF = "2026-07-06 00:00:00"
@@ -60,6 +64,10 @@ def topic_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.topic_counts(_t(spark, root).repos())
 
 
+def topic_cooccurrence_job(spark: SparkSession, root: str) -> DataFrame:
+    return TO.topic_cooccurrence(_t(spark, root).repos())
+
+
 def top_repos_job(spark: SparkSession, root: str) -> DataFrame:
     return SU.top_repos(_t(spark, root).repos())
 
@@ -209,6 +217,23 @@ def window_page_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return KS.window_page_plan(t.windows(), spark.read.parquet(t.path("drain_log")))
 
 
+def _page_results(spark: SparkSession, t: TableSet) -> DataFrame:
+    return written(SP.page_results(t.search_pages()), f"{run_folder(spark, 'page-results')}/pages")
+
+
+def checkpoint_landed_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Commit the checkpoint with all drained windows marked and return it."""
+    t = _t(spark, root)
+    marked = LW.mark_landed_windows(t.windows(), _page_results(spark, t), AS_OF)
+    path = SN.commit(marked, f"{run_folder(spark, 'landed')}/crawl_windows", 1, note="landed windows")
+    return SN.read_snapshot(spark, path)
+
+
+def vanished_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return LW.vanished_repos(t.repos(), _page_results(spark, t))
+
+
 # Coverage ------------------------------------------------------------------
 
 def coverage_months_job(spark: SparkSession, root: str) -> DataFrame:
@@ -400,6 +425,19 @@ def crawl_catalog_job(spark: SparkSession, root: str) -> DataFrame:
                               run_folder(spark, "crawl"), SYNCED_AT)
 
 
+def follow_crawl_job(spark: SparkSession, root: str) -> DataFrame:
+    """A followed crawl of a feed that has ended."""
+    t = _t(spark, root)
+    return ST_C.follow_crawl(spark, t.path("search_pages"), t.repos(), t.windows(), t.eco_attempts(),
+                             run_folder(spark, "follow"), AS_OF, lambda: False)
+
+
+def refresh_site_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PF.refresh_site(spark, t.path("search_pages"), t.repos(), t.windows(), t.eco_attempts(),
+                           run_folder(spark, "refresh"), AS_OF)
+
+
 # Approximate summaries -----------------------------------------------------
 
 def approx_topic_counts_job(spark: SparkSession, root: str) -> DataFrame:

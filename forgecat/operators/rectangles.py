@@ -52,7 +52,7 @@ def inside(stars: Column, day: Column, prefix: str = "") -> Column:
 def join_points(points: DataFrame, rects: DataFrame, how: str = "inner",
                 stars: str = "stars", day: str = "created_day") -> DataFrame:
     """Each point paired with each rectangle that contains it (``inner``),
-    or the points inside no rectangle (``left_anti``). ``rects`` carries
+    or the points inside any or no rectangle (``left_semi``, ``left_anti``). ``rects`` carries
     star_min, star_max, date_min, date_max and any payload columns."""
     pc = point_cells(points, stars, day)
     rc = rect_cells(rects)
@@ -63,6 +63,6 @@ def join_points(points: DataFrame, rects: DataFrame, how: str = "inner",
     for c in cond[1:]:
         cond_col = cond_col & c
     joined = pc.join(rc, cond_col, how)
-    if how == "left_anti":
+    if how in ("left_semi", "left_anti"):
         return joined.drop("_sb", "_mi")
     return joined.drop(pc["_sb"]).drop(pc["_mi"]).drop(rc["_sb"]).drop(rc["_mi"])

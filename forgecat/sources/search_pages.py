@@ -118,6 +118,19 @@ def invalid_search_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "query", "page", "attempt", "status", "reason"))
 
 
+def page_results(pages: DataFrame) -> DataFrame:
+    """What every landed page returned, without the items' content: page_id,
+    query, page, ``decodes``, total_count, incomplete_results and ``ids``, one
+    per item. Accepts raw pages or the output of ``decoded_pages``. Write it
+    before filtering, as a filter on a decoded column decodes again."""
+    decoded = pages if "decodes" in pages.columns else decoded_pages(pages)
+    return decoded.select(
+        "page_id", "query", "page", "decodes",
+        F.coalesce("_body.total_count", F.lit(0)).alias("total_count"),
+        F.coalesce("_body.incomplete_results", F.lit(False)).alias("incomplete_results"),
+        F.coalesce("_body.items.id", F.array().cast("array<bigint>")).alias("ids"))
+
+
 def quarantine_summary(pages: DataFrame) -> DataFrame:
     """Quarantined rows per query and reason, beside all landed rows of the
     query and all quarantined rows of the reason."""
@@ -252,6 +265,13 @@ SELECT item_id AS repo_id, arg_max(page_id, (page_id, position)) AS page_id,
 FROM ({PARSE_SEARCH_PAGES_SQL}) p WHERE item_id IS NOT NULL GROUP BY item_id
 """
 
+PAGE_RESULTS_SQL = f"""
+SELECT page_id, query, page, coalesce(CAST(json_extract(body, '$.total_count') AS INTEGER), 0) AS total_count,
+       coalesce(CAST(json_extract(body, '$.incomplete_results') AS BOOLEAN), false) AS incomplete_results,
+       CAST(coalesce(json_array_length(body, '$.items'), 0) AS INTEGER) AS items
+FROM search_pages WHERE {_USED}
+"""
+
 QUARANTINE_SUMMARY_SQL = f"""
 WITH q AS ({INVALID_SEARCH_PAGES_SQL})
 SELECT query, reason, count(*) AS quarantined, (SELECT count(*) FROM search_pages s WHERE s.query = q.query) AS query_landed,

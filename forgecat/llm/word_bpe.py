@@ -160,9 +160,9 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
         library = Tokenizer.from_str(tokenizer_json)
         strings = [library.id_to_token(i) for i in range(library.get_vocab_size())]
         for batch in batches:
-            flat, ends = batch.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum(
+            flat, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum(
                 batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            yield pa.array([" ".join(map(strings.__getitem__, flat[a:b])) for a, b in zip([0, *ends], ends)],
+            yield pa.array((" ".join(map(strings.__getitem__, flat[a:b].tolist())) for a, b in zip([0, *ends], ends)),
                            pa.string())
 
     return decode(ids)

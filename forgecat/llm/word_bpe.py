@@ -20,6 +20,8 @@ WORD_END = "</w>"
 #: Stands for the word end while matching; no vocabulary character.
 END = "\x00"
 NEVER = 1 << 60
+#: Documents that a task encodes or decodes before it hands on the results.
+HANDED_ON = 256
 #: Words of ASCII and Latin letters take a short way through normalisation
 #: and splitting; all others go through the library's.
 COMMON = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+")
@@ -43,9 +45,11 @@ class WordEncoder(dict):
     one last token per prefix is stored, and following them back from the end
     gives the ids, in time linear in the word, however long.
 
-    Words recur, so the ids of up to LIMIT words are kept."""
+    Words recur, so the ids of up to LIMIT words are kept, and those of up to
+    PIECES_LIMIT pieces that words are made of."""
 
     LIMIT = 700_000
+    PIECES_LIMIT = 100_000
 
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
@@ -88,7 +92,7 @@ class WordEncoder(dict):
     def _piece(self, piece: str) -> list[int]:
         ids = self.pieces.get(piece)
         if ids is None:
-            if len(self.pieces) >= self.LIMIT:
+            if len(self.pieces) >= self.PIECES_LIMIT:
                 self.pieces.clear()
             ids = self.pieces[piece] = self._last_tokens(piece + END)
         return ids
@@ -145,7 +149,7 @@ def encoded(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer_json)
-        for batch in batches:
+        for batch in parts(batches):
             ids = [encoder.encode(t) for t in batch.to_pylist()]
             yield lists(ids)
 
@@ -159,7 +163,7 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = Tokenizer.from_str(tokenizer_json)
         strings = [library.id_to_token(i) for i in range(library.get_vocab_size())]
-        for batch in batches:
+        for batch in parts(batches):
             flat, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum(
                 batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
             yield pa.array((" ".join(map(strings.__getitem__, flat[a:b].tolist())) for a, b in zip([0, *ends], ends)),
@@ -168,6 +172,14 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     return decode(ids)
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in short slices, so that a task never holds the results of
+    thousands of long documents at once."""
+    for batch in batches:
+        for start in range(0, len(batch), HANDED_ON):
+            yield batch.slice(start, HANDED_ON)
+
+
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     """A list array that takes over the numbers without converting each."""
     ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)

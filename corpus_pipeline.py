@@ -31,8 +31,9 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(spark, docs)
+    """One document of each group of near-duplicates: texts that share four
+    fifths of their five-word runs."""
+    return drop_near_duplicates(spark, docs, percent=80, size=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

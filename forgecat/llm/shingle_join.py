@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -13,15 +15,27 @@ from pyspark.sql import functions as F
 from forgecat.llm.common import WordHashes, bucket_tiles, by_tile, mixed, staged
 from forgecat.llm.components import connected_components
 
-#: Minimum hashes per bucket key and keys per set. Two sets of similarity s
-#: share no key with a chance of (1 - s ** KEY_HASHES) ** KEYS: below 1e-9 at 0.85.
-KEY_HASHES, KEYS = 5, 36
+#: Minimum hashes per bucket key, and the highest chance that two sets just
+#: similar enough to link share no key.
+KEY_HASHES, MISS = 5, 1e-9
 #: Signature bits per shingle at least, and most bits of a signature.
 SPARSE, MOST_BITS = 2, 1 << 15
 
-_RNG = np.random.default_rng(2024)
-_FLIPS = _RNG.integers(0, 1 << 32, KEYS * KEY_HASHES, dtype=np.uint32)[:, None]
-_FACTORS = _RNG.integers(0, 1 << 31, KEYS * KEY_HASHES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+
+def key_count(percent: int) -> int:
+    """Keys per set for links from ``percent`` on. Two sets of similarity s
+    share none of n keys with a chance of (1 - s ** KEY_HASHES) ** n."""
+    if percent >= 100:
+        return 1
+    return math.ceil(math.log(MISS) / math.log1p(-(percent / 100) ** KEY_HASHES))
+
+
+@cache
+def _hash_family(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Flips and odd factors of ``count`` hash functions."""
+    rng = np.random.default_rng(2024)
+    flips = rng.integers(0, 1 << 32, count, dtype=np.uint32)[:, None]
+    return flips, rng.integers(0, 1 << 31, count, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 
 
 def shingle_hashes(text: str | None, words: WordHashes, size: int = 4) -> np.ndarray:
@@ -51,15 +65,16 @@ def signature(hashes: np.ndarray, band: int) -> np.ndarray:
     return np.packbits(out).view(np.uint64)
 
 
-def bucket_keys(hashes: np.ndarray) -> np.ndarray:
-    """KEYS keys, each of KEY_HASHES minimum hashes."""
+def bucket_keys(hashes: np.ndarray, count: int) -> np.ndarray:
+    """``count`` keys, each of KEY_HASHES minimum hashes."""
+    flips, factors = _hash_family(count * KEY_HASHES)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(KEYS * KEY_HASHES, 0xFFFFFFFF, np.uint32)
+    lowest = np.full(count * KEY_HASHES, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), 4096):
-        part = (short[start:start + 4096][None, :] ^ _FLIPS) * _FACTORS
+        part = (short[start:start + 4096][None, :] ^ flips) * factors
         np.minimum(lowest, part.min(axis=1), out=lowest)
-    keys = np.arange(KEYS, dtype=np.uint64)
-    for column in lowest.reshape(KEYS, KEY_HASHES).T:
+    keys = np.arange(count, dtype=np.uint64)
+    for column in lowest.reshape(count, KEY_HASHES).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
@@ -107,7 +122,9 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     possible partner, in the first bucket they share with it, go on to the
     exact intersection of sorted hashes. Each tile returns a spanning forest
     of its links, never all pairs. The keys miss a link at the threshold with
-    a chance of 1e-9."""
+    a chance below 1e-9."""
+    n_keys = key_count(percent)
+
     def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for batch in batches:
@@ -119,7 +136,7 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
                     rows.append((0, None, None, None, None))
                     continue
                 digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-                keys = bucket_keys(hashes)
+                keys = bucket_keys(hashes, n_keys)
                 rows.append((n, digest, keys, keys.astype(np.uint32).tobytes(),
                              signature(hashes, band_of(n)).tobytes()))
             yield pd.DataFrame(rows, columns=["n_shingles", "set", "keys", "marks", "bits"]).assign(doc_id=batch["doc_id"])
@@ -138,20 +155,20 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     lower = F.floor(F.log2(F.ceil(F.col("n_shingles") * percent / 100) + 0.5)).cast("int")
     members = (chosen.withColumn("band", F.explode(F.array_distinct(F.array(band, lower))))
                .select("id", "band", F.posexplode("keys").alias("place", "key"))
-               .select("id", (F.col("band") * KEYS + F.col("place")).alias("slot"), F.xxhash64("band", "key").alias("bucket")))
+               .select("id", (F.col("band") * n_keys + F.col("place")).alias("slot"), F.xxhash64("band", "key").alias("bucket")))
     tiles = staged(spark, bucket_tiles(members, "bucket", "id").select("tile", "block", "other", "id", "slot"), "tiles")
     # Most texts share no bucket; their signatures stay where they are.
     met = staged(spark, tiles.select("id").distinct(), "tile-ids")
     signatures = linkable.select("id", "n_shingles", "marks", "bits").join(met, "id", "left_semi")
     # Only marks of buckets that come before a tile's own are compared there.
-    earlier = F.substring("marks", F.lit(1), F.col("slot") % KEYS * 4)
+    earlier = F.substring("marks", F.lit(1), F.col("slot") % n_keys * 4)
 
     def candidates(tile: pd.DataFrame) -> pd.DataFrame | None:
         slots = tile["slot"].to_numpy()
         if (slots != slots[0]).any():  # buckets whose hashes collide
             parts = [part for _, own in tile.groupby("slot") if (part := candidates(own)) is not None]
             return pd.concat(parts) if parts else None
-        band, place = divmod(int(slots[0]), KEYS)
+        band, place = divmod(int(slots[0]), n_keys)
         _, may = passing(tile, _aligned(tile["bits"], band), percent)
         a, b = np.nonzero(may)
         if place and len(a):

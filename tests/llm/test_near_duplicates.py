@@ -3,9 +3,10 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_dissimilar_texts
 from forgecat.llm.cap_filters import near_duplicate_vectors
 from forgecat.llm.components import connected_components
-from forgecat.llm.shingle_join import drop_near_duplicates, near_duplicate_texts
+from forgecat.llm.shingle_join import KEY_HASHES, drop_near_duplicates, key_count, near_duplicate_texts
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -53,6 +54,19 @@ def test_texts_against_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_corpus_drops_copies_with_a_sixth_appended(spark):
+    words = [f"w{i}" for i in range(1250)]
+    texts = [" ".join(words[:n]) for n in (1000, 1200)] + [" ".join(f"x{w}" for w in words[:n]) for n in (900, 1150)]
+    docs = documents(spark, texts)
+    assert {r.doc_id for r in keep_dissimilar_texts(spark, docs, "").collect()} == {0, 2, 3}
+
+
+def test_keys_suffice_at_every_threshold():
+    for percent in (50, 80, 85, 99):
+        assert (1 - (percent / 100) ** KEY_HASHES) ** key_count(percent) < 1e-9
+    assert key_count(100) == 1
+
+
 def test_no_rows(spark):
     assert near_duplicate_texts(spark, spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_duplicate_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

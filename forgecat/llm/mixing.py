@@ -52,22 +52,27 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
     Every size first gives its share, rounded down, then sizes give one more
     in order of what rounding cost them, until at most FIT_WORDS words are
-    left. For those a bounded knapsack runs over bit sets of reachable sums
-    (multiples of a size in binary steps) and stops once the sum is exact."""
+    left. Where long documents leave more, the sizes that still fit share
+    that in the same way, until none fits. For the last words a bounded
+    knapsack runs over bit sets of reachable sums (multiples of a size in
+    binary steps) and stops once the sum is exact."""
     take = np.zeros(len(sizes), np.int64)
-    total = int((sizes * counts).sum())
     useful = sizes > 0
-    if budget <= 0 or total == 0:
-        return take
-    share = counts * (min(budget, total) / total)
-    take[useful] = np.minimum(np.floor(share[useful]).astype(np.int64), counts[useful])
-    left = int(budget - (sizes * take).sum())
-    for i in np.lexsort((sizes, -(share - take))):
+    left, spare = max(int(budget), 0), np.where(useful, counts, 0)
+    while left and (total := int((sizes * spare).sum())):
+        share = spare * (min(left, total) / total)
+        more = np.minimum(np.floor(share).astype(np.int64), spare)
+        left -= int((sizes * more).sum())
+        for i in np.lexsort((sizes, -(share - more))):
+            if left <= FIT_WORDS:
+                break
+            if more[i] < spare[i] and sizes[i] <= left:
+                more[i] += 1
+                left -= int(sizes[i])
+        take += more
         if left <= FIT_WORDS:
             break
-        if useful[i] and take[i] < counts[i] and sizes[i] <= left:
-            take[i] += 1
-            left -= int(sizes[i])
+        spare = np.where(useful & (sizes <= left), counts - take, 0)
     left = min(max(left, 0), FIT_WORDS)
     mask, reach, steps = (1 << (left + 1)) - 1, 1, []
     for i in np.argsort(-(counts - take), kind="stable"):

@@ -76,3 +76,12 @@ def test_fit_is_exact_where_it_can_be():
         assert (sizes * take).sum() <= budget
         if budget in {0, int((sizes * counts).sum())}:
             assert (sizes * take).sum() == max(r for r in reach if r <= budget)
+
+
+def test_short_documents_fill_what_long_ones_leave():
+    for sizes, counts, budget in [([100, 1_000_000], [10_000, 1], 1_000_000), ([100, 70_000, 3_000_000], [50_000, 9, 2], 4_000_000),
+                                  ([7, 90_000, 400_000, 900_000], [200_000, 3, 1, 1], 1_300_001)]:
+        sizes, counts = np.array(sizes), np.array(counts)
+        take = fit_budget(sizes, counts, budget)
+        assert (take >= 0).all() and (take <= counts).all()
+        assert budget - 7 < (sizes * take).sum() <= budget

@@ -57,7 +57,18 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, salts: int = 32,
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, salts: int = 32) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns. Rows without
-    ``doc_id`` cannot be told apart and stay together if one does."""
-    kept = exact_duplicates(spark, docs, salts).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """One row of each group of equal texts, with all its columns.
+
+    It has the ``doc_id`` that ``exact_duplicates`` keeps. Where a group has
+    that id (or none) more than once, the longest of those rows stays. Only
+    such repeats are grouped with their texts; all other rows stay in place."""
+    kept = (exact_duplicates(spark, docs, salts).where("kept")
+            .groupBy(F.unhex("text_sha256").alias("_text"), F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")))
+    kept = staged(spark, kept, "kept-texts")
+    repeats = staged(spark, kept.where("_n > 1"), "repeated-texts")
+    body = F.translate(F.coalesce(F.col("text"), F.lit("")), SPACES, "")
+    rows = docs.withColumn("_body", F.unhex(F.sha2(body, 256)))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_text"))
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
+    return (rows.join(kept.where("_n = 1"), same, "left_semi").select(*docs.columns)
+            .union(rows.join(repeats, same, "left_semi").groupBy("_body").agg(longest.alias("_row")).select("_row.*")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most copies of one document in the mix.
@@ -13,11 +13,16 @@ MOST_REPEATS = 3
 FIT_WORDS = 1 << 16
 
 
+def _content() -> Column:
+    """Tells rows with one ``doc_id`` apart."""
+    return F.xxhash64("source", "text")
+
+
 def with_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of runs of characters
-    other than ASCII white space (null text: 0)."""
+    """``doc_id``, ``source``, ``content`` (a hash) and ``size``, the number of
+    runs of characters other than ASCII white space (null text: 0)."""
     size = F.coalesce(F.expr(r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"))
+    return docs.select("doc_id", "source", _content().alias("content"), size.alias("size"))
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = MOST_REPEATS) -> DataFrame:
@@ -106,6 +111,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, b
     Documents of one source and size are spread over ``buckets`` by hash, and
     only within a bucket are they ranked, so equal sizes in a hot source
     never meet in one task."""
+    return _planned(docs, weights, seed, buckets, repeats).drop("content")
+
+
+def _planned(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, buckets: int = 1024,
+             repeats: int = MOST_REPEATS) -> DataFrame:
+    """What ``mix`` returns, with the ``content`` of each row."""
     sized = (with_sizes(docs).withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
              .withColumn("bucket", F.shiftrightunsigned("draw", 32) % buckets))
     targets = source_targets(sized, weights, repeats).withColumn(
@@ -132,15 +143,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, b
     rank = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("draw", "doc_id"))
     return (sized.withColumn("rank", rank).alias("d")
             .join(plan.alias("p"), F.expr("d.source <=> p.source and d.size = p.size and d.bucket = p.bucket"))
-            .select("doc_id", "d.source", "d.size", "source_size", "target",
+            .select("doc_id", "content", "d.source", "d.size", "source_size", "target",
                     (F.col("d.size") * (F.col("copies") + (F.col("rank") <= F.col("here")).cast("long")))
                     .alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it. Rows without
+    """The rows of ``docs``, each as often as the mix takes it. Rows with the
+    same ``doc_id``, source and text are taken equally often. Rows without
     ``doc_id`` have no place of their own in the mix and are left out."""
-    times = (mix(docs.where("doc_id is not null"), **options).where("taken > 0")
-             .select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-            .select(*docs.columns))
+    times = (_planned(docs.where("doc_id is not null"), **options).where("taken > 0")
+             .groupBy("doc_id", F.col("content").alias("_content"))
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
+    return (docs.withColumn("_content", _content()).join(times, ["doc_id", "_content"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))

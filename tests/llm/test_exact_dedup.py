@@ -47,3 +47,10 @@ def test_stored_documents(spark, sf001, odd):
     for root in (sf001, odd):
         df, rows = stored(spark, root)
         assert result(exact_duplicates(spark, df)) == brute_force(rows)
+
+
+def test_one_row_stays_of_repeated_ids(spark):
+    rows = [(5, "a b"), (5, "a b"), (5, "ab"), (3, "c"), (5, "c"), (7, "d"), (None, "d"), (None, "e"), (None, "e"), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text or "") for r in drop_exact_duplicates(spark, docs).collect()]
+    assert sorted(kept, key=str) == [(3, "c"), (5, "a b"), (7, "d"), (8, ""), (None, "e")]

@@ -62,6 +62,12 @@ def test_repeats_reach_the_documents(spark, sf001):
     assert Counter(r.doc_id for r in mixed.select("doc_id").collect()) == times
 
 
+def test_repeated_ids_do_not_multiply(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a b"), (2, "c"), (2, "d e f")]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in mixed_documents(docs).collect()) == rows
+
+
 def test_fit_is_exact_where_it_can_be():
     rng = np.random.default_rng(5)
     for _ in range(50):

@@ -14,7 +14,7 @@ FIT_WORDS = 1 << 16
 
 
 def _content() -> Column:
-    """Tells rows with one ``doc_id`` apart."""
+    """Tells rows apart that have the same ``doc_id`` or none."""
     return F.xxhash64("source", "text")
 
 
@@ -105,8 +105,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, b
     itself as long as they fit; for the rest of its budget documents are
     counted by exact size, a subset-sum fit says how many of each size to
     take, and the seed says which: those first in the order of a hash of
-    ``doc_id``. Documents without words take nothing. Reruns agree; rows that
-    repeat a ``doc_id`` can differ. Other columns are ignored.
+    ``doc_id``, or of source and text where it is null. Documents without
+    words take nothing. Reruns agree; rows that repeat a ``doc_id`` can
+    differ. Other columns are ignored.
 
     Documents of one source and size are spread over ``buckets`` by hash, and
     only within a bucket are they ranked, so equal sizes in a hot source
@@ -117,7 +118,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, b
 def _planned(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, buckets: int = 1024,
              repeats: int = MOST_REPEATS) -> DataFrame:
     """What ``mix`` returns, with the ``content`` of each row."""
-    sized = (with_sizes(docs).withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    sized = (with_sizes(docs).withColumn("draw", F.xxhash64(F.coalesce("doc_id", "content"), F.lit(seed)))
              .withColumn("bucket", F.shiftrightunsigned("draw", 32) % buckets))
     targets = source_targets(sized, weights, repeats).withColumn(
         "copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
@@ -150,10 +151,10 @@ def _planned(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int =
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it. Rows with the
-    same ``doc_id``, source and text are taken equally often. Rows without
-    ``doc_id`` have no place of their own in the mix and are left out."""
-    times = (_planned(docs.where("doc_id is not null"), **options).where("taken > 0")
-             .groupBy("doc_id", F.col("content").alias("_content"))
+    same ``doc_id`` (or none), source and text are taken equally often."""
+    times = (_planned(docs, **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("content").alias("_drawn"))
              .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    return (docs.withColumn("_content", _content()).join(times, ["doc_id", "_content"])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_drawn"))
+    return (docs.withColumn("_content", _content()).join(times, same)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))

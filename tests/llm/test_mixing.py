@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from forgecat.llm.mixing import fit_budget, mix, mixed_documents
 from tests.llm.rows import SCHEMA, documents, stored
@@ -68,6 +69,15 @@ def test_repeated_ids_do_not_multiply(spark):
     assert sorted((r.doc_id, r.text) for r in mixed_documents(docs).collect()) == rows
 
 
+def test_documents_without_id_are_drawn_like_others(spark):
+    texts = [f"text {i}" for i in range(60)]
+    docs = documents(spark, texts, ["a", "b", "b"] * 20).withColumn("doc_id", F.expr("if(doc_id < 45, null, doc_id)"))
+    for some in (docs, docs.where("source = 'a'")):
+        times = Counter(r.text for r in mixed_documents(some).collect())
+        assert sum(times.values()) == some.count()
+    assert set(times) == set(texts[::3])
+
+
 def test_fit_is_exact_where_it_can_be():
     rng = np.random.default_rng(5)
     for _ in range(50):

@@ -77,7 +77,10 @@ class Searcher:
             slack = notice.errors
             for s in starts if slack else ():
                 low, high = max(0, s - slack - 1), s + len(phrase) + slack + 1
-                if any(a < high and low < b for a, b in taken if abs(a - s) <= len(phrase)):
+                for a, b in taken:  # search only beside notices already found
+                    if a < high and low < b:
+                        low, high = (b, high) if a <= s else (low, a)
+                if high - low < len(phrase) - slack + 2:
                     continue
                 if m := pattern.search(joined, low, high):
                     taken.add(span := (m.start() + 1, m.end() - 1))

@@ -39,6 +39,13 @@ def test_spans_and_repeats():
     assert [(f[0], f[1], f[2]) for f in found] == [("mit", 9, 13), ("mit", 13, 17), ("cc-by-nc", 1, 4), ("cc-by-nc", 5, 8)]
 
 
+@pytest.mark.parametrize("text", ["under the mit license undr the mit license", "undr the mit license under the mit license",
+                                  "under the mit license undr the mit license under the mit license"])
+def test_misspelt_notices_beside_others(text):
+    _, found = Searcher(NOTICES).find(text)
+    assert sorted(f[1:4] for f in found) == [(i, i + 4, int(w == "undr")) for i, w in enumerate(text.split()) if i % 4 == 0]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", " ", "w " * 100_000 + "cc by nc"])
     got = {r.doc_id: (r.n_words, len(r.notices)) for r in license_notices(docs).collect()}

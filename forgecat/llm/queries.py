@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from forgecat.llm.cap_filters import near_duplicate_vectors
 from forgecat.llm.chat_tree import packed_conversations, read_conversations
+from forgecat.llm.collocations import collocations
 from forgecat.llm.common import table
 from forgecat.llm.encoders import tokenizer_file
 from forgecat.llm.exact_dedup import exact_duplicates
+from forgecat.llm.hard_negatives import hard_negatives
 from forgecat.llm.licenses import license_notices
 from forgecat.llm.line_quality import fit_line_model, quality_score
 from forgecat.llm.mixing import mix
 from forgecat.llm.pseudonyms import with_pseudonyms
+from forgecat.llm.repeated_passages import without_repeated_passages
 from forgecat.llm.shingle_join import near_duplicate_texts
 from forgecat.llm.token_files import read_token_files, write_token_files
 from forgecat.llm.word_bpe import decoded, encoded
@@ -117,3 +120,21 @@ def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate-m
     secret ``key`` where the texts leave the house."""
     docs = with_pseudonyms(table(spark, root, "documents").select("doc_id", "text"), key)
     return docs.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(spark, table(spark, root, "documents"))
+
+
+def negatives_of_every_hundredth(spark: SparkSession, vectors: DataFrame) -> DataFrame:
+    """Hard negatives for one vector in a hundred and its five positives."""
+    return hard_negatives(spark, vectors, F.col("vec_id") % 100 == 0)
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages of 50 words or more that
+    an earlier one has; the text as a digest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return (without_repeated_passages(table(spark, root, "documents"))
+            .select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")))

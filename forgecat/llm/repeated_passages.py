@@ -256,5 +256,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("removed", pa.list_(span)), ("text", pa.string())])
-    return (docs.select("doc_id", "text").join(starts, "doc_id", "left")
-            .mapInArrow(kept, "doc_id long, n_words long, removed array<struct<first:long,end:long>>, text string"))
+    rows = docs.select("doc_id", "text")
+    # Texts are dealt by id once for both joins: the same rows, the same shuffle.
+    marked = (rows.where("doc_id is not null").join(starts, "doc_id", "left")
+              .union(rows.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<long>"))))
+    return marked.mapInArrow(kept, "doc_id long, n_words long, removed array<struct<first:long,end:long>>, text string")

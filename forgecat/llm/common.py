@@ -31,6 +31,16 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened until ``df`` has no column of that name."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def bucket_tiles(members: DataFrame, key: str, member: str, rows: int = TILE_ROWS) -> DataFrame:
     """``members`` of every bucket that has at least two, dealt into tiles.
 

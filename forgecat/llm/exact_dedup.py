@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgecat.llm.common import staged
+from forgecat.llm.common import staged, unused
 
 SPACES = " \t\n\x0b\f\r"
 #: Texts sort by length first and id second, packed into one decimal so that
@@ -62,13 +62,14 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, salts: int = 32)
     It has the ``doc_id`` that ``exact_duplicates`` keeps. Where a group has
     that id (or none) more than once, the longest of those rows stays. Only
     such repeats are grouped with their texts; all other rows stay in place."""
+    body, text_of, id_of, rows_of = unused(docs, "body", "text_of", "id_of", "rows_of")
     kept = (exact_duplicates(spark, docs, salts).where("kept")
-            .groupBy(F.unhex("text_sha256").alias("_text"), F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")))
+            .groupBy(F.unhex("text_sha256").alias(text_of), F.col("doc_id").alias(id_of)).agg(F.count(F.lit(1)).alias(rows_of)))
     kept = staged(spark, kept, "kept-texts")
-    repeats = staged(spark, kept.where("_n > 1"), "repeated-texts")
-    body = F.translate(F.coalesce(F.col("text"), F.lit("")), SPACES, "")
-    rows = docs.withColumn("_body", F.unhex(F.sha2(body, 256)))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_text"))
+    repeats = staged(spark, kept.where(F.col(rows_of) > 1), "repeated-texts")
+    bare = F.translate(F.coalesce(F.col("text"), F.lit("")), SPACES, "")
+    rows = docs.withColumn(body, F.unhex(F.sha2(bare, 256)))
+    same = F.col("doc_id").eqNullSafe(F.col(id_of)) & (F.col(body) == F.col(text_of))
     longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
-    return (rows.join(kept.where("_n = 1"), same, "left_semi").select(*docs.columns)
-            .union(rows.join(repeats, same, "left_semi").groupBy("_body").agg(longest.alias("_row")).select("_row.*")))
+    return (rows.join(kept.where(F.col(rows_of) == 1), same, "left_semi").select(*docs.columns)
+            .union(rows.join(repeats, same, "left_semi").groupBy(body).agg(longest.alias("row")).select("row.*")))

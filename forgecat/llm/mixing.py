@@ -7,10 +7,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgecat.llm.common import unused
+
 #: Most copies of one document in the mix.
 MOST_REPEATS = 3
-#: Words that the exact subset-sum fit is left to place. One bit each.
-FIT_WORDS = 1 << 16
+#: Words that the exact subset-sum fit places, tried in this order: the fewer,
+#: the closer the mix stays to an even share of all sizes.
+FIT_WORDS = (1 << 12, 1 << 16, 1 << 22)
 
 
 def _content() -> Column:
@@ -56,43 +59,75 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     near below ``budget`` as possible.
 
     Every size first gives its share, rounded down, then sizes give one more
-    in order of what rounding cost them, until at most FIT_WORDS words are
-    left. Where long documents leave more, the sizes that still fit share
-    that in the same way, until none fits. For the last words a bounded
-    knapsack runs over bit sets of reachable sums (multiples of a size in
-    binary steps) and stops once the sum is exact."""
-    take = np.zeros(len(sizes), np.int64)
+    in order of what rounding cost them; where long documents leave much, the
+    sizes that still fit share that in the same way. Then some documents go
+    back, and a bounded knapsack places their words and the rest exactly. It
+    gets more words to place while it misses the budget, so a budget of up to
+    the last of FIT_WORDS is always met as nearly as the sizes allow."""
     useful = sizes > 0
-    left, spare = max(int(budget), 0), np.where(useful, counts, 0)
+    take, left = _even_share(sizes, np.where(useful, counts, 0), max(int(budget), 0))
+    best, least = take, left
+    for words in FIT_WORDS:
+        if not least:
+            break
+        kept, room = _given_back(sizes, take, left, words)
+        more, missed = _knapsack(sizes, np.where(useful, counts - kept, 0), min(room, words))
+        if missed + max(room - words, 0) < least:
+            best, least = kept + more, missed + max(room - words, 0)
+    return best
+
+
+def _even_share(sizes: np.ndarray, counts: np.ndarray, left: int) -> tuple[np.ndarray, int]:
+    """Documents taken evenly over sizes, and the words still to place."""
+    take, spare = np.zeros(len(sizes), np.int64), counts
     while left and (total := int((sizes * spare).sum())):
         share = spare * (min(left, total) / total)
         more = np.minimum(np.floor(share).astype(np.int64), spare)
         left -= int((sizes * more).sum())
         for i in np.lexsort((sizes, -(share - more))):
-            if left <= FIT_WORDS:
-                break
             if more[i] < spare[i] and sizes[i] <= left:
                 more[i] += 1
                 left -= int(sizes[i])
         take += more
-        if left <= FIT_WORDS:
-            break
-        spare = np.where(useful & (sizes <= left), counts - take, 0)
-    left = min(max(left, 0), FIT_WORDS)
-    mask, reach, steps = (1 << (left + 1)) - 1, 1, []
-    for i in np.argsort(-(counts - take), kind="stable"):
-        spare, step = int(counts[i] - take[i]), 1
-        while spare > 0 and useful[i] and sizes[i] * step <= left and not reach >> left & 1:
+        spare = np.where(sizes <= left, counts - take, 0)
+    return take, left
+
+
+def _given_back(sizes: np.ndarray, take: np.ndarray, room: int, words: int) -> tuple[np.ndarray, int]:
+    """``take`` without some documents, one of each size in turn, so that up to
+    ``words`` words are to be placed."""
+    kept, before = take.copy(), -1
+    while room != before:
+        before = room
+        for i in np.flatnonzero((kept > 0) & (sizes > 0) & (sizes <= words - room)):
+            if sizes[i] <= words - room:
+                kept[i] -= 1
+                room += int(sizes[i])
+    return kept, room
+
+
+def _knapsack(sizes: np.ndarray, counts: np.ndarray, room: int) -> tuple[np.ndarray, int]:
+    """Documents whose words add up to the most that fits ``room``, and what
+    is missing. Counts are tried in binary steps; each sum remembers the step
+    that first reached it."""
+    take, reached = np.zeros(len(sizes), np.int64), np.zeros(room + 1, bool)
+    via, steps = np.zeros(room + 1, np.int32), []
+    reached[0] = True
+    for i in np.argsort(-counts, kind="stable"):
+        spare, step = int(counts[i]), 1
+        while spare > 0 and (words := int(sizes[i]) * min(step, spare)) <= room and not reached[room]:
             step = min(step, spare)
-            steps.append((i, step, reach))
-            reach |= reach << int(sizes[i]) * step & mask
+            new = np.flatnonzero(reached[:room + 1 - words] & ~reached[words:]) + words
+            via[new], reached[new] = len(steps), True
+            steps.append((i, step, words))
             spare, step = spare - step, step * 2
-    at = reach.bit_length() - 1
-    for i, step, before in reversed(steps):
-        if not before >> at & 1:
-            take[i] += step
-            at -= int(sizes[i]) * step
-    return take
+    at = int(np.flatnonzero(reached)[-1])
+    missed = room - at
+    while at:
+        i, step, words = steps[via[at]]
+        take[i] += step
+        at -= words
+    return take, missed
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17, buckets: int = 1024,
@@ -152,9 +187,10 @@ def _planned(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int =
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it. Rows with the
     same ``doc_id`` (or none), source and text are taken equally often."""
-    times = (_planned(docs, **options).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("content").alias("_drawn"))
-             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_drawn"))
-    return (docs.withColumn("_content", _content()).join(times, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+    content, id_of, drawn, times, copy = unused(docs, "content", "id_of", "drawn", "times", "copy")
+    taken = (_planned(docs, **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias(id_of), F.col("content").alias(drawn))
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias(times)))
+    same = F.col("doc_id").eqNullSafe(F.col(id_of)) & (F.col(content) == F.col(drawn))
+    return (docs.withColumn(content, _content()).join(taken, same)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns))

@@ -9,10 +9,10 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgecat.llm.common import WordHashes, bucket_tiles, by_tile, mixed, staged
+from forgecat.llm.common import WordHashes, bucket_tiles, by_tile, mixed, staged, unused
 from forgecat.llm.components import connected_components
 
 #: Minimum hashes per bucket key, and the highest chance that two sets just
@@ -108,11 +108,13 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     """Groups of ``docs`` (``doc_id``, ``text``) whose shingle sets overlap.
 
     One row per row: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` reachable by links, itself included. Two documents
-    link when 100 * intersection >= ``percent`` * union of their sets of
+    smallest ``doc_id`` reachable by links, itself included. Two rows link
+    when 100 * intersection >= ``percent`` * union of their sets of
     ``size``-word shingles. Null and blank texts have no shingles and link
-    with nothing. A row without id is its own group, with a null
-    ``component_id``. Other columns are ignored.
+    with nothing. Texts are told apart by content, not by id: rows that repeat
+    a ``doc_id`` are linked each by its own text, and rows without one link
+    like all others (a group without any id has a null ``component_id``).
+    Other columns are ignored.
 
     Equal sets are joined first and stand for one. The others meet in tiles:
     a bucket of sets with a key of minimum hashes in common, within a band of
@@ -123,6 +125,17 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
     exact intersection of sorted hashes. Each tile returns a spanning forest
     of its links, never all pairs. The keys miss a link at the threshold with
     a chance below 1e-9."""
+    return _grouped(spark, docs, percent, size).select("doc_id", "n_shingles", "component_id")
+
+
+def _place() -> Column:
+    """Finds a row of ``docs`` again."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """What ``near_duplicate_texts`` returns, with ``place`` and ``stays``,
+    which is true for one row of each group: that of the smallest ``doc_id``."""
     n_keys = key_count(percent)
 
     def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,16 +152,19 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
                 keys = bucket_keys(hashes, n_keys)
                 rows.append((n, digest, keys, keys.astype(np.uint32).tobytes(),
                              signature(hashes, band_of(n)).tobytes()))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set", "keys", "marks", "bits"]).assign(doc_id=batch["doc_id"])
-
-    sets = staged(spark, docs.select("doc_id", "text").mapInPandas(
-        summaries, "doc_id long, n_shingles long, set binary, keys array<long>, marks binary, bits binary"),
-        "shingle-sets")
-    classes = (sets.where("set is not null and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("id")))
-    classes = staged(spark, classes, "set-classes")
+            yield (pd.DataFrame(rows, columns=["n_shingles", "set", "keys", "marks", "bits"])
+                   .assign(doc_id=batch["doc_id"].astype("Int64"), place=batch["place"]))
+
+    # Rows are numbered as they are written; from then on the number stands for the row.
+    sets = staged(spark, docs.select("doc_id", "text", _place().alias("place")).mapInPandas(
+        summaries, "doc_id long, place long, n_shingles long, set binary, keys array<long>, marks binary, bits binary")
+        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "id")).alias("first")
+    classes = staged(spark, sets.where("set is not null").groupBy("set").agg(first)
+                     .select("set", "first.id", "first.doc_id"), "set-classes")
     # Sets of fewer shingles than this can only link with equal ones.
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
-    linkable = sets.where(F.col("n_shingles") >= least).withColumnRenamed("doc_id", "id")
+    linkable = sets.where(F.col("n_shingles") >= least)
     chosen = staged(spark, linkable.select("id", "n_shingles", "keys").join(classes.select("id"), "id", "left_semi"),
                     "set-keys")
     band = F.floor(F.log2(F.col("n_shingles") + 0.5)).cast("int")
@@ -186,12 +202,13 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
         words = WordHashes()
         for batch in batches:
             own = [shingle_hashes(text, words, size) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "n_shingles": list(map(len, own)),
-                                "hashes": [h.tobytes() for h in own]})
+            yield pd.DataFrame({"set": [hashlib.blake2b(h.tobytes(), digest_size=16).digest() for h in own],
+                                "n_shingles": list(map(len, own)), "hashes": [h.tobytes() for h in own]})
 
-    needed = staged(spark, found.select(F.col("id").alias("doc_id")).distinct(), "possible-ids")
-    exact = (docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-             .mapInPandas(hashed, "id long, n_shingles long, hashes binary"))
+    needed = staged(spark, sets.select("id", "place", "set").join(found.select("id").distinct(), "id"), "possible-rows")
+    exact = (docs.select("text", _place().alias("place")).join(needed, "place", "left_semi")
+             .mapInPandas(hashed, "set binary, n_shingles long, hashes binary").dropDuplicates(["set"])
+             .join(needed.select("id", "set"), "set").drop("set"))
 
     def forest(tile: pd.DataFrame) -> pd.DataFrame | None:
         sets = [np.frombuffer(h, np.uint64) for h in tile["hashes"]]
@@ -216,19 +233,26 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, percent: int = 85
         return pd.DataFrame(links, columns=["a", "b"]) if links else None
 
     links = by_tile(found.join(exact, "id"), forest, "a long, b long")
-    components = connected_components(spark, links)
-    named = (classes.join(components, "id", "left").select("set", F.coalesce("component", "id").alias("component")))
-    return (sets.select("doc_id", "n_shingles", "set").join(named, "set", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-                    .alias("component_id")))
+    linked = classes.join(connected_components(spark, links), "id")
+    roots = linked.groupBy("component").agg(first).select("component", F.col("first.id").alias("root"),
+                                                          F.col("first.doc_id").alias("component_id"))
+    named = (classes.select("set", "id", "doc_id").join(linked.select("id", "component").join(roots, "component"), "id", "left")
+             .select("set", F.coalesce("root", "id").alias("root"),
+                     F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+    return (sets.select("doc_id", "place", "n_shingles", "id", "set").join(named, "set", "left")
+            .select("doc_id", "place", "n_shingles",
+                    F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    (F.col("set").isNull() | (F.col("id") == F.col("root"))).alias("stays")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with
-    the smallest ``doc_id``. Rows without id stay."""
-    groups = near_duplicate_texts(spark, docs, percent, size)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one text of each near-duplicate group, that of the smallest
+    ``doc_id`` (a row without id stays only if its group has no other). Blank
+    texts stay. Rows that repeat both ``doc_id`` and text go or stay together."""
+    groups = _grouped(spark, docs, percent, size)
+    gone, = unused(docs, "gone")
+    others = groups.groupBy("place").agg(F.max("stays").alias("stays")).where("not stays").select(F.col("place").alias(gone))
+    return docs.join(others, _place() == F.col(gone), "left_anti")
 
 
 def _aligned(bits: pd.Series, band: int) -> np.ndarray:

@@ -23,8 +23,10 @@ NEVER = 1 << 60
 #: Documents that a task encodes or decodes before it hands on the results.
 HANDED_ON = 256
 #: Words of ASCII and Latin letters take a short way through normalisation
-#: and splitting; all others go through the library's.
+#: and splitting if their lower-case form is made of PIECES alone, which holds
+#: for LOWERED; all others go through the library's.
 COMMON = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+")
+LOWERED = re.compile("[!-@\\[-~\xdf-\xf6\xf8-\u024f]+")
 PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u024f]+|[0-9]|[!-/:-@\\[-`{-~]+")
 LETTERS = byte_letters()
 
@@ -84,8 +86,8 @@ class WordEncoder(dict):
             if special in word:
                 before, _, after = word.partition(special)
                 return [*self._word(before), i, *self._word(after)]
-        if COMMON.fullmatch(word):
-            return [i for piece in PIECES.findall(word.lower()) for i in self._piece(letters_of(piece))]
+        if COMMON.fullmatch(word) and LOWERED.fullmatch(lowered := word.lower()):
+            return [i for piece in PIECES.findall(lowered) for i in self._piece(letters_of(piece))]
         pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
         return [i for piece, _ in pieces for i in self._piece(piece)]
 

@@ -66,6 +66,15 @@ def test_quality_of_odd_texts_and_without_labels(spark):
         assert all(0 <= r[0] <= 1 for r in docs.select(quality_score(F.col("text"), m)).collect())
 
 
+def test_stages_keep_extra_columns_whatever_their_names(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * (i + 9), "en", "s", 1) for i in range(4)], "doc_id long, text string, lang string, source string, n_chars long")
+    names = ["_id", "ID_OF", "body", "content", "copy", "times", "drawn", "text_of", "rows_of", "gone", "row", "place", "_content", "size"]
+    extra = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, extra, "").collect()
+        assert len(kept) == 4 and all(r["ID_OF"] == "ID_OF" and r["size"] == "size" for r in kept), name
+
+
 def test_pipeline_stages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

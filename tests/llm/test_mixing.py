@@ -78,20 +78,21 @@ def test_documents_without_id_are_drawn_like_others(spark):
     assert set(times) == set(texts[::3])
 
 
-def test_fit_is_exact_where_it_can_be():
+def test_every_budget_is_met_as_nearly_as_sizes_allow():
     rng = np.random.default_rng(5)
-    for _ in range(50):
-        sizes = np.unique(rng.integers(1, 40, 8))
-        counts = rng.integers(1, 5, len(sizes))
-        budget = int(rng.integers(0, (sizes * counts).sum() + 1))
+    cases = [([50, 60], [2, 2]), ([7], [9]), ([0, 3, 5], [4, 1, 1]), ([60_000, 70_001], [3, 2])]
+    cases += [(np.unique(rng.integers(1, 40, 8)).tolist(), rng.integers(1, 5, 8).tolist()) for _ in range(12)]
+    for sizes, counts in cases:
+        sizes, counts = np.array(sizes), np.array(counts[:len(sizes)])
         reach = {0}
         for s, c in zip(sizes, counts):
             reach = {r + k * int(s) for r in reach for k in range(c + 1)}
-        take = fit_budget(sizes, counts, budget)
-        assert (take >= 0).all() and (take <= counts).all()
-        assert (sizes * take).sum() <= budget
-        if budget in {0, int((sizes * counts).sum())}:
-            assert (sizes * take).sum() == max(r for r in reach if r <= budget)
+        total = int((sizes * counts).sum())
+        for budget in range(0, total + 2, max(1, total // 150)):
+            take = fit_budget(sizes, counts, budget)
+            assert (take >= 0).all() and (take <= counts).all()
+            assert (sizes * take).sum() == max(r for r in reach if r <= budget), (sizes, counts, budget)
+    assert (fit_budget(np.array([50, 60]), np.array([2, 2]), 120) == [0, 2]).all()
 
 
 def test_short_documents_fill_what_long_ones_leave():

@@ -54,6 +54,20 @@ def test_texts_against_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_texts_are_told_apart_by_content_not_by_id(spark):
+    a, b, c = ([f"{x}{i}" for i in range(300)] for x in "abc")
+    rows = [(1, a), (5, a[1:]), (5, b), (9, b[2:]), (None, c), (None, c[1:]), (None, c[1:]), (None, a[3:]), (7, []), (7, None), (3, ["x"]), (3, ["x"])]
+    docs = spark.createDataFrame([(i, None if w is None else " ".join(w), None, "s", None) for i, w in rows], SCHEMA)
+    docs = docs.withColumn("gone", F.lit(1)).withColumn("place", F.lit("z"))
+    got = near_duplicate_texts(spark, docs).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == sorted(
+        [(1, 297, 1), (5, 296, 1), (5, 297, 5), (9, 295, 5), (None, 297, None), (None, 296, None), (None, 296, None), (None, 294, 1),
+         (7, 0, 7), (7, 0, 7), (3, 1, 3), (3, 1, 3)], key=str)
+    kept = keep_dissimilar_texts(spark, docs, "")
+    texts = sorted(((r.doc_id, len((r.text or "").split())) for r in kept.collect()), key=str)
+    assert texts[:-1] in ([(1, 300), (3, 1), (3, 1), (5, 300), (7, 0), (7, 0)],) and texts[-1][0] is None and kept.columns == docs.columns
+
+
 def test_corpus_drops_copies_with_a_sixth_appended(spark):
     words = [f"w{i}" for i in range(1250)]
     texts = [" ".join(words[:n]) for n in (1000, 1200)] + [" ".join(f"x{w}" for w in words[:n]) for n in (900, 1150)]

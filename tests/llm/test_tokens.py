@@ -28,6 +28,15 @@ def test_ids_are_the_librarys():
             assert own.encode(text).tolist() == expected.ids, text[:80]
 
 
+def test_every_character_below_cjk():
+    characters = [chr(c) for c in range(0x3000)]
+    texts = [*characters, *(f"ab{c}cd" for c in characters)]
+    for encoder, name in ((ByteLevelEncoder, "byte_bpe_50k.json"), (WordEncoder, "word_bpe_49k.json")):
+        own, library = encoder(tokenizer_file(name)), Tokenizer.from_str(tokenizer_file(name))
+        ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [t for t, expected in zip(texts, ids) if own.encode(t).tolist() != expected] == []
+
+
 def test_encode_and_decode_columns(spark):
     tokenizer = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(tokenizer)

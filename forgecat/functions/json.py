@@ -8,7 +8,7 @@ parse once into a VARIANT, check the JSON kind of each known field with
 ``schema_of_variant``, and only then cast to the typed struct.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON kinds as schema_of_variant reports them. An absent field has no kind
@@ -19,6 +19,13 @@ BOOL_KINDS = ["BOOLEAN", "VOID"]
 STRING_LIST_KINDS = ["ARRAY<STRING>", "ARRAY<VOID>", "VOID"]
 
 
+def parsing(df: DataFrame) -> DataFrame:
+    """``df``, in a session that accepts objects with a repeated key (the last
+    one counts), as the feeds may repeat fields that nobody reads."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_whole(text: Column) -> Column:
     """VARIANT of a text that is exactly one JSON value, else NULL.
 

@@ -421,20 +421,20 @@ def stream_retry_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return ST_C.crawl_catalog(spark, t.path("search_pages"), t.repos(), t.eco_attempts(),
+    return ST_C.crawl_catalog(spark, t.path("search_pages"), t.repos(), t.path("eco_attempts"),
                               run_folder(spark, "crawl"), SYNCED_AT)
 
 
 def follow_crawl_job(spark: SparkSession, root: str) -> DataFrame:
     """A followed crawl of a feed that has ended."""
     t = _t(spark, root)
-    return ST_C.follow_crawl(spark, t.path("search_pages"), t.repos(), t.windows(), t.eco_attempts(),
+    return ST_C.follow_crawl(spark, t.path("search_pages"), t.repos(), t.windows(), t.path("eco_attempts"),
                              run_folder(spark, "follow"), AS_OF, lambda: False)
 
 
 def refresh_site_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return PF.refresh_site(spark, t.path("search_pages"), t.repos(), t.windows(), t.eco_attempts(),
+    return PF.refresh_site(spark, t.path("search_pages"), t.repos(), t.windows(), t.path("eco_attempts"),
                            run_folder(spark, "refresh"), AS_OF)
 
 

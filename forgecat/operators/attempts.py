@@ -81,7 +81,7 @@ def resolve_attempts(attempts: DataFrame, budget: int = ENRICH_BUDGET, with_valu
     return r.select(*cols)
 
 
-def _rate_limit_wait(retry_after: Column, reset: Column, at: Column, default: float) -> Column:
+def rate_limit_wait(retry_after: Column, reset: Column, at: Column, default: float) -> Column:
     until = reset.cast("double") - epoch_seconds(at)
     return (F.when(retry_after > 0, retry_after.cast("double") + 1.0)
             .when(until > 0, until + 1.0).otherwise(F.lit(default)))
@@ -97,7 +97,7 @@ def retry_waits(attempts: DataFrame, budget: int = ENRICH_BUDGET) -> DataFrame:
     waited = waited.withColumn("kind", kind)
     before = Window.partitionBy("full_name").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
     used = F.coalesce(F.count_if(F.col("kind") == "backoff").over(before), F.lit(0))
-    wait = F.when(F.col("kind") == "rate_limit", _rate_limit_wait(
+    wait = F.when(F.col("kind") == "rate_limit", rate_limit_wait(
         F.col("retry_after_s"), F.col("reset_epoch_s"), F.col("attempted_at"), 30.0)) \
         .otherwise(F.pow(F.lit(2.0), used))
     return waited.select("full_name", "attempt", "kind", wait.alias("wait_s"))
@@ -161,7 +161,7 @@ def search_retry_waits(pages: DataFrame, budget: int = SEARCH_BUDGET) -> DataFra
     the last attempt included."""
     c = considered_search_attempts(pages, budget)
     waited = c.where(F.col("retryable") & (F.col("deciding").isNull() | (F.col("attempt") < F.col("deciding"))))
-    wait = F.when(F.col("status").isin(403, 429), _rate_limit_wait(
+    wait = F.when(F.col("status").isin(403, 429), rate_limit_wait(
         F.col("retry_after_s"), F.col("reset_epoch_s"), F.col("fetched_at"), 60.0)).otherwise(F.lit(5.0))
     return waited.select("page_id", "query", "page", "attempt", wait.alias("wait_s"))
 

@@ -20,7 +20,7 @@ def ingest_search_pages(pages: DataFrame, repos: DataFrame, out_dir: str, synced
     committed as snapshot ``version`` of ``<out_dir>/repos`` and returned
     read back. The input is never written over."""
     spark = pages.sparkSession
-    decoded = decoded_pages(pages).persist()
+    decoded = decoded_pages(pages).drop("body").persist()
     invalid_search_pages(decoded).write.mode("append").parquet(f"{out_dir}/quarantine/v{version}")
     winners = winning_items(normalize_items(search_items(decoded), synced_at))
     merged = upsert_repos(repos, winners)

@@ -26,11 +26,11 @@ def published_headline(spark: SparkSession, report_dir: str) -> DataFrame:
     return one_row_join(document("meta", _META), document("health", _HEALTH))
 
 
-def refresh_site(spark: SparkSession, pages_path: str, repos: DataFrame, windows: DataFrame, attempts: DataFrame,
+def refresh_site(spark: SparkSession, pages_path: str, repos: DataFrame, windows: DataFrame, attempts_path: str,
                  work_dir: str, as_of) -> DataFrame:
     """Run one cycle below ``work_dir`` and return the published headline. A
-    later cycle there takes only pages landed since and replaces the report."""
-    catalog, checkpoint = follow(spark, pages_path, repos, windows, attempts, work_dir, as_of, lambda: False)
+    later cycle there takes only what landed since and replaces the report."""
+    catalog, checkpoint = follow(spark, pages_path, repos, windows, attempts_path, work_dir, as_of, lambda: False)
     build_report(catalog, checkpoint, f"{work_dir}/report", as_of)
     return published_headline(spark, f"{work_dir}/report")
 

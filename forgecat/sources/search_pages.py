@@ -66,7 +66,7 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
     """``pages`` with ``decodes`` (status 200 and a decodable body),
     ``reason`` (ok, undecodable, rate_limited, server_error, no_response,
     fatal) and ``_body``, the typed body of a decodable page."""
-    d = pages.withColumn("_d", F.when(F.col("status") == 200, _decode(F.col("body"))))
+    d = J.parsing(pages).withColumn("_d", F.when(F.col("status") == 200, _decode(F.col("body"))))
     decodes = F.coalesce(F.col("_d.ok"), F.lit(False))
     return (d.withColumn("decodes", decodes)
             .withColumn("reason", search_reason(F.col("status"), F.col("decodes")))
@@ -88,7 +88,7 @@ def search_items(pages: DataFrame) -> DataFrame:
     if "_body" in pages.columns:
         d = pages.select(*meta, F.col("_body").alias("b"))
     else:
-        d = pages.where(F.col("status") == 200).select(*meta, _decode(F.col("body")).alias("_d"))
+        d = J.parsing(pages).where(F.col("status") == 200).select(*meta, _decode(F.col("body")).alias("_d"))
         d = d.select(*meta, F.when(F.col("_d.ok"), F.col("_d.b")).alias("b"))
     out = d.select(
         *meta,

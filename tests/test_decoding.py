@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from forgecat import jobs
+from forgecat import schemas as S
 from forgecat.functions.lists import decode_string_list, encode_string_list
 from forgecat.sources import enrichment_docs as ED
 from forgecat.sources import search_pages as SP
@@ -87,3 +90,15 @@ def test_text_after_the_value_is_an_error(spark):
         "page_id bigint, query string, page int, attempt int, status int, retry_after_s int, reset_epoch_s bigint, "
         "fetched_at timestamp_ntz, body string")
     assert sorted(r["item_id"] for r in SP.parse_search_pages(pages).collect()) == [5, 6]
+
+
+def test_decoding_does_not_depend_on_session_settings(spark):
+    """A field that nobody reads may occur twice. The page is made up for the test."""
+    plain = spark.newSession()
+    body = '{"total_count": 1, "odd": 1, "odd": 2, "items": [{"id": 5, "full_name": "fen/reed", "odd": 1, "odd": 1}]}'
+    pages = plain.createDataFrame([(1, "q", 1, 1, 200, None, None, dt.datetime(2026, 6, 23), body)], S.SEARCH_PAGES)
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert [r.item_id for r in SP.parse_search_pages(pages).collect()] == [5]
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    log = plain.createDataFrame([("fen/reed", 1, 200, '{"language": "C", "odd": 1, "odd": 2}', None, None, dt.datetime(2026, 7, 1))], S.ECO_ATTEMPTS)
+    assert [r.eco_language for r in ED.flatten_enrichment(log).collect()] == ["C"]

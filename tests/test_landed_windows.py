@@ -77,10 +77,11 @@ def test_follow_takes_pages_that_land_while_it_runs(spark):
         spark.createDataFrame([_page(*page)], SEARCH_PAGES).coalesce(1).write.mode("append").parquet(f"{work}/pages")
 
     def run(more):
-        none = [spark.createDataFrame([], s) for s in (REPOS, CRAWL_WINDOWS, ECO_ATTEMPTS)]
-        row = SC.follow_crawl(spark, f"{work}/pages", *none, f"{work}/run", dt.datetime(2026, 7, 6), more, poll_s=0).first()
+        none = [spark.createDataFrame([], s) for s in (REPOS, CRAWL_WINDOWS)]
+        row = SC.follow_crawl(spark, f"{work}/pages", *none, f"{work}/log", f"{work}/run", dt.datetime(2026, 7, 6), more, poll_s=0).first()
         return row.total_repos, row.windows_done
 
+    spark.createDataFrame([], ECO_ATTEMPTS).write.parquet(f"{work}/log")
     land(1, 11, 1, 101, range(100))
     polls = []
 

@@ -24,7 +24,11 @@ def test_language_counts_aggregate_partially_and_prune(spark, sf001):
 
 
 def test_drain_limits_each_leaf_before_the_shuffle(spark, sf001):
+    """Small tables are joined by broadcast and need no shuffle, so that is off."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = _plan(jobs.drain_windows_job(spark, sf001))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -8,6 +8,7 @@ from forgecat import jobs
 from forgecat.operators import attempts as AT
 from forgecat.plans import enrich as PE
 from forgecat.plans import ingest as PI
+from forgecat.schemas import SEARCH_PAGES
 from forgecat.session import run_folder
 from forgecat.sources.tables import TableSet
 from forgecat.streaming import crawl as ST_C
@@ -82,7 +83,7 @@ def test_crawl_equals_enrich_after_ingest(spark, sf001):
     pages = _split(t.search_pages(), f"{work}/landing", 3, ["page_id"])
     ingested = PI.ingest_search_pages(t.search_pages(), t.repos(), f"{work}/i", "2026-07-06 00:00:00")
     expected = PE.enrich_catalog(ingested, t.eco_attempts(), f"{work}/e", "2026-07-06 00:00:00")
-    got = ST_C.crawl_catalog(spark, pages, t.repos(), t.eco_attempts(), f"{work}/c", "2026-07-06 00:00:00",
+    got = ST_C.crawl_catalog(spark, pages, t.repos(), t.path("eco_attempts"), f"{work}/c", "2026-07-06 00:00:00",
                              max_files_per_trigger=1)
     assert _same(expected, got)
 
@@ -101,10 +102,11 @@ def test_crawl_does_not_depend_on_how_pages_were_split(spark):
     work = run_folder(spark, "rename-test")
     log = spark.createDataFrame([(n, 1, 200, json.dumps({"subscribers_count": s}), None, None, dt.datetime(2026, 7, 1))
                                  for n, s in (("fen/old", 5), ("fen/new", 6), ("fen/newest", 7))], ECO_ATTEMPTS)
+    log.write.parquet(f"{work}/log")
     for page_id, name, subscribers in ((1, "fen/old", 5), (2, "fen/new", 6), (3, "fen/newest", 7)):
         (spark.createDataFrame([_page(page_id, name)], SEARCH_PAGES).coalesce(1)
          .write.mode("append").parquet(f"{work}/pages"))
-        got = crawl_catalog(spark, f"{work}/pages", spark.createDataFrame([], REPOS), log, f"{work}/run",
+        got = crawl_catalog(spark, f"{work}/pages", spark.createDataFrame([], REPOS), f"{work}/log", f"{work}/run",
                             dt.datetime(2026, 7, 6)).collect()
         assert [(r.full_name, r.eco_subscribers) for r in got] == [(name, subscribers)]
 
@@ -120,3 +122,51 @@ def test_streamed_log_with_a_gap_gives_the_batch_result(spark):
     repos = conform_repos(spark.createDataFrame([(1, "fen/reed")], "repo_id bigint, full_name string"))
     got = stream_enrichment(spark, f"{work}/log", repos, f"{work}/run", dt.datetime(2026, 7, 6)).first()
     assert got.eco_subscribers == 4
+
+
+def test_a_small_batch_rewrites_a_small_share_of_the_catalog(spark, sf001):
+    t = TableSet(spark, sf001)
+    work = run_folder(spark, "parts-test")
+    ids = [r.repo_id for r in t.repos().orderBy("repo_id").limit(10).collect()]
+    pages = [_page(i, f"fen/r{i}") for i in range(10)]
+    pages = [(*p[:-1], p[-1].replace('"id": 77', f'"id": {repo}')) for p, repo in zip(pages, ids)]
+    spark.createDataFrame(pages, SEARCH_PAGES).coalesce(1).write.parquet(f"{work}/pages")
+    got = ST_I.stream_ingest(spark, f"{work}/pages", t.repos(), f"{work}/s", "2026-07-06 00:00:00", part_rows=30)
+    table = ST_I.catalog_table(spark, f"{work}/s/repos")
+    total = t.repos().count()
+    assert table.version == 1 and got.count() == total and table.parts > 100
+    assert 10 <= table.written(1).count() < total / 7
+    changed = got.exceptAll(t.repos().select(*got.columns))
+    assert sorted(r.repo_id for r in changed.collect()) == ids
+
+
+def test_responses_that_land_later_reach_the_next_run(spark, sf001):
+    """Cycles over a growing log end where one run over the whole log does."""
+    t = TableSet(spark, sf001)
+    work = run_folder(spark, "later-test")
+    log = t.eco_attempts().withColumn("late", F.abs(F.hash("full_name", "attempt")) % 3)
+
+    def run(folder):
+        return ST_C.crawl_catalog(spark, t.path("search_pages"), t.repos(), f"{work}/{folder}", f"{work}/{folder}-run", "2026-07-06 00:00:00")
+
+    t.eco_attempts().write.parquet(f"{work}/whole")
+    enriched = []
+    for part in range(3):
+        log.where(F.col("late") == part).drop("late").write.mode("append").parquet(f"{work}/grown")
+        enriched.append(run("grown").where("eco_synced_at is not null").count())
+    assert enriched[0] < enriched[1] < enriched[2]
+    assert _same(run("grown"), run("whole"))
+
+
+def test_retry_totals_go_on_after_a_restart_without_the_log(spark, sf001):
+    t = TableSet(spark, sf001)
+    work = run_folder(spark, "retry-restart-test")
+    log = t.eco_attempts().withColumn("late", F.abs(F.hash("full_name", "attempt")) % 3)
+    for part in range(3):
+        (log.where(F.col("late") == part).drop("late").union(t.eco_attempts().limit(20 * part))
+         .write.mode("append").parquet(f"{work}/log"))
+        final = ST_R.stream_retry_stats(spark, f"{work}/log", f"{work}/s")
+    assert _same(final, AT.retry_stats(t.eco_attempts()))
+    running = ST_R.running_totals(spark, f"{work}/s").orderBy("batch_id").collect()
+    assert [r.retries for r in running] == sorted(r.retries for r in running) and len(running) >= 3
+    assert "body" not in spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/s/names").columns

@@ -73,7 +73,8 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, least_cosine
     that are null, empty or zero or hold null or non-finite numbers link with
     nothing. Links found are exact; a link at the very threshold is missed
     with a chance below 1 in 100, closer ones less. Other columns are
-    ignored; ``vec_id`` should be unique, and a null one is its own component.
+    ignored. Rows that repeat a ``vec_id`` count as vectors of their own that
+    share an id; a null one is its own component.
 
     Equal vectors are joined first and stand for one with a weight, so their
     pairs are never formed. The others meet in the buckets of the caps they

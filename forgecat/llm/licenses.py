@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pandas as pd
 import regex
@@ -73,21 +75,25 @@ class Searcher:
             spans = [(s, s + len(phrase)) for s in starts
                      if s > 0 and joined[s - 1:s + len(phrase) + 1] == b" " + phrase + b" "]
             edits = [0] * len(spans)
-            taken = set(spans)
+            taken = list(spans)
             slack = notice.errors
             for s in starts if slack else ():
-                low, high = max(0, s - slack - 1), s + len(phrase) + slack + 1
-                for a, b in taken:  # search only beside notices already found
-                    if a < high and low < b:
-                        low, high = (b, high) if a <= s else (low, a)
+                # Search only between the notices already found.
+                after = bisect(taken, s, key=itemgetter(0))
+                low = max(0, s - slack - 1, taken[after - 1][1] if after else 0)
+                high = min(s + len(phrase) + slack + 1, taken[after][0] if after < len(taken) else len(joined))
                 if high - low < len(phrase) - slack + 2:
                     continue
                 if m := pattern.search(joined, low, high):
-                    taken.add(span := (m.start() + 1, m.end() - 1))
+                    insort(taken, span := (m.start() + 1, m.end() - 1))
                     spans.append(span)
                     edits.append(sum(m.fuzzy_counts))
+            at, word, words_before = 0, -1, {}
+            for a, _ in taken:
+                word += joined.count(b" ", at, a)
+                at, words_before[a] = a, word
             for (a, b), n in zip(spans, edits):
-                first = joined.count(b" ", 0, a) - 1
+                first = words_before[a]
                 found.append((notice.label, first, first + joined.count(b" ", a, b) + 1, n,
                               joined[a:b].decode("utf-8", "replace")))
         return len(words), found

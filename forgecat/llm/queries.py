@@ -6,6 +6,9 @@ each) and returns the job's result."""
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,10 +118,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix(table(spark, root, "documents")).drop("source")
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate-me") -> DataFrame:
-    """All documents with personal data replaced by keyed pseudonyms. Pass a
-    secret ``key`` where the texts leave the house."""
-    docs = with_pseudonyms(table(spark, root, "documents").select("doc_id", "text"), key)
+def pseudonymised_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by keyed pseudonyms. The
+    secret is ``key`` or the environment's PSEUDONYM_KEY. Without either a
+    random one is drawn, so pseudonyms link documents of this run only."""
+    secret = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+    docs = with_pseudonyms(table(spark, root, "documents").select("doc_id", "text"), secret)
     return docs.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
 
 

@@ -1,13 +1,16 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from forgecat.llm.chat_tree import escape, packed_conversations, read_conversations, unescape
 from forgecat.llm.encoders import tokenizer_file
-from forgecat.llm.line_quality import fit_line_model, marginals, quality_score
-from forgecat.llm.queries import document_quality
+from forgecat.llm.line_quality import _chain_gradient, fit_line_model, marginals, quality_score
+from forgecat.llm.queries import conversation_digests, document_quality
 from forgecat.session import run_folder, written
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -42,6 +45,37 @@ def test_shared_turns_stand_once(spark):
     assert packed_conversations(spark.createDataFrame([], SCHEMA), tokenizer).count() == 0
 
 
+def test_digests_are_those_of_the_stored_turns(spark, sf001):
+    turns = spark.read.parquet(f"{sf001}/conversations.parquet")
+    talks = defaultdict(list)
+    for r in turns.collect():
+        talks[r.conv_id].append((r.turn is not None, r.turn, r.role or "", r.text or ""))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = conversation_digests(turns).collect()
+    assert len(got) == len(talks)
+    for r in got:
+        own = sorted(talks[r.conv_id])
+        answers = "".join(text for *_, role, text in own if role == "assistant")
+        assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(own), len(answers), sha(answers))
+        assert r.turns_sha256 == sha("".join(f"{role}\n{text}\n" for *_, role, text in own))
+        assert r.formatted_chars > sum(len(text) for *_, text in own)
+
+
+def test_gradient_is_that_of_the_enumerated_likelihood():
+    energy, stay, good = np.array([0.4, -1.2, 2.0, -0.3]), 0.7, np.array([1.0, 0, 0, 1])
+
+    def likelihood(energy, stay):
+        score = lambda bits: np.dot(bits, energy) + stay * sum(a == b for a, b in zip(bits, bits[1:]))
+        return score(good) - np.log(sum(np.exp(score(bits)) for bits in np.ndindex(2, 2, 2, 2)))
+
+    by_energy, by_stay = _chain_gradient(energy[None, :], np.array([[True, True, True, False]]), good[None, :], stay)
+    step = 1e-5
+    for i, own in enumerate(by_energy[0]):
+        moved = step * np.eye(4)[i]
+        assert abs((likelihood(energy + moved, stay) - likelihood(energy - moved, stay)) / step / 2 - own) < 1e-6
+    assert abs((likelihood(energy, stay + step) - likelihood(energy, stay - step)) / step / 2 - by_stay) < 1e-6
+
+
 def test_marginals_sum_over_all_labellings():
     energy, stay = [0.4, -1.2, 2.0, -0.3], 0.7
     total, good = 0.0, np.zeros(4)

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -46,6 +47,19 @@ def test_misspelt_notices_beside_others(text):
     assert sorted(f[1:4] for f in found) == [(i, i + 4, int(w == "undr")) for i, w in enumerate(text.split()) if i % 4 == 0]
 
 
+def test_time_grows_with_the_text_not_with_its_square():
+    searcher = Searcher(NOTICES)
+    phrases = ["under the mit license", "undr the mit license", "apache license version 2", "cc by nc"]
+
+    def seconds(n):
+        start = time.process_time()
+        assert len(searcher.find(" so ".join(phrases * n))[1]) == 4 * n
+        return time.process_time() - start
+
+    seconds(50)
+    assert seconds(8000) < 40 * seconds(800)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", " ", "w " * 100_000 + "cc by nc"])
     got = {r.doc_id: (r.n_words, len(r.notices)) for r in license_notices(docs).collect()}

@@ -114,3 +114,5 @@ def test_vectors_against_all_pairs(spark):
     found = np.array([got[i].n_links for i in range(len(vectors))])
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
     assert [got[i].n_links for i, u in enumerate(usable) if not u] == [0] * usable.count(False)
+    expected = components(range(len(vectors)), linked)
+    assert {i: (r.component_id, r.kept) for i, r in got.items()} == {i: (c, c == i) for i, c in expected.items()}

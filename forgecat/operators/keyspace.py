@@ -84,11 +84,11 @@ def _halving_path(lo: Column, hi: Column, target: Column, steps: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["path"]
 
 
-def _ancestor_chain(root_lo: Column, root_hi: Column, d0: Column, d1: Column,
-                    stars: Column, day: Column) -> Column:
+def _ancestor_chains(root_lo: Column, root_hi: Column, d0: Column, d1: Column,
+                     stars: Column, day: Column) -> tuple[Column, Column]:
     """Every window that the bisection of root [root_lo, root_hi] x [d0, d1]
-    could create around point (stars, day), root first, as structs of
-    star_min, star_max, date_min, date_max."""
+    could create around point (stars, day), as structs of star_min, star_max,
+    date_min, date_max: those cut by stars, root first, then those by days."""
     star_path = _halving_path(root_lo, root_hi, stars, _STAR_STEPS)
     day_path = _halving_path(_day_number(d0), _day_number(d1), _day_number(day), _DAY_STEPS)
     by_stars = F.transform(star_path, lambda p: F.struct(
@@ -97,7 +97,7 @@ def _ancestor_chain(root_lo: Column, root_hi: Column, d0: Column, d1: Column,
     by_days = F.transform(F.slice(day_path, 2, 1 << 20), lambda p: F.struct(
         stars.cast("int").alias("star_min"), stars.cast("int").alias("star_max"),
         _day_of(p["lo"]).alias("date_min"), _day_of(p["hi"]).alias("date_max")))
-    return F.concat(by_stars, by_days)
+    return by_stars, by_days
 
 
 def _roots(spark: SparkSession, min_stars: int, max_stars: int, date_from: str, date_to: str) -> DataFrame:
@@ -106,15 +106,27 @@ def _roots(spark: SparkSession, min_stars: int, max_stars: int, date_from: str,
         as_date(date_from).alias("date_min"), as_date(date_to).alias("date_max"))
 
 
-def node_counts(points: DataFrame, roots: DataFrame) -> DataFrame:
-    """In-scope rows of every potential tree node (nodes with rows only)."""
+def node_counts(points: DataFrame, roots: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """In-scope rows of every tree node that the bisection can reach (nodes
+    with rows only).
+
+    Windows are cut by stars first, so their nodes follow from one count per
+    star value. Only a star value that alone exceeds ``cap`` is cut by days,
+    and only its (stars, day) counts are looked at again."""
     hist = star_day_histogram(points).withColumn("band_index", band_of(F.col("stars")))
     r = roots.select("band_index", F.col("star_min").alias("r_lo"), F.col("star_max").alias("r_hi"),
                      F.col("date_min").alias("r_d0"), F.col("date_max").alias("r_d1"))
     hist = hist.join(F.broadcast(r), "band_index")
-    chain = _ancestor_chain(F.col("r_lo"), F.col("r_hi"), F.col("r_d0"), F.col("r_d1"),
-                            F.col("stars"), F.col("created_day"))
-    nodes = hist.select("band_index", "n", F.posexplode(chain).alias("depth", "w"))
+    bounds = [F.col(c) for c in ("r_lo", "r_hi", "r_d0", "r_d1")]
+    by_stars, by_days = _ancestor_chains(*bounds, F.col("stars"), F.col("created_day"))
+    per_star = (hist.groupBy("band_index", "stars", "r_lo", "r_hi", "r_d0", "r_d1")
+                .agg(F.sum("n").alias("n"), F.min("created_day").alias("created_day")))
+    crowded = per_star.where(F.col("n") > cap).select("stars")
+    star_nodes = per_star.select("band_index", "n", F.posexplode(by_stars).alias("depth", "w"))
+    day_nodes = (hist.join(crowded, "stars", "left_semi")
+                 .select("band_index", "n", F.size(by_stars).alias("above"), F.posexplode(by_days).alias("below", "w"))
+                 .select("band_index", "n", (F.col("above") + F.col("below")).alias("depth"), "w"))
+    nodes = star_nodes.union(day_nodes)
     return (nodes.groupBy("band_index", "depth", F.col("w.star_min").alias("star_min"),
                           F.col("w.star_max").alias("star_max"),
                           F.col("w.date_min").alias("date_min"), F.col("w.date_max").alias("date_max"))
@@ -159,7 +171,7 @@ def bisect_keyspace(repos: DataFrame, cap: int = DEFAULT_CAP, min_stars: int = 1
     max_stars = min(max_stars, STAR_CEILING)
     roots = _roots(spark, min_stars, max_stars, date_from, date_to)
     points = in_scope(repos, min_stars, max_stars, date_from, date_to)
-    counts = node_counts(points, roots).checkpoint()
+    counts = node_counts(points, roots, cap).checkpoint()
     keys = WINDOW_KEY
     root_nodes = roots.withColumn("depth", F.lit(0)).join(
         counts.select(*keys, "n"), keys, "left")
@@ -181,8 +193,8 @@ def ancestors(nodes: DataFrame, min_stars: int = 10, max_stars: int = STAR_CEILI
     roots = _roots(spark, min_stars, min(max_stars, STAR_CEILING), date_from, date_to).select(
         "band_index", F.col("star_min").alias("r_lo"), F.col("star_max").alias("r_hi"),
         F.col("date_min").alias("r_d0"), F.col("date_max").alias("r_d1"))
-    chain = _ancestor_chain(F.col("r_lo"), F.col("r_hi"), F.col("r_d0"), F.col("r_d1"),
-                            F.col("star_min"), F.col("date_min"))
+    chain = F.concat(*_ancestor_chains(F.col("r_lo"), F.col("r_hi"), F.col("r_d0"), F.col("r_d1"),
+                                       F.col("star_min"), F.col("date_min")))
     x = nodes.join(F.broadcast(roots), "band_index").select(
         *WINDOW_KEY, "depth", F.posexplode(chain).alias("a_depth", "a"))
     return x.where(F.col("a_depth") <= F.col("depth")).select(

@@ -10,7 +10,7 @@ def spark(tmp_path_factory):
     s = build_session("local[4]", app="forgecat-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "8g"})
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -359,8 +359,7 @@ def enrich_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 
 def next_enrichment_batch_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    enriched = enrich_catalog_job(spark, root)
-    return PE.next_enrichment_batch(enriched, t.eco_attempts())
+    return PE.next_enrichment_batch(t.repos(), t.eco_attempts(), SYNCED_AT)
 
 
 def enrich_until_drained_job(spark: SparkSession, root: str) -> DataFrame:

@@ -50,19 +50,30 @@ def _retryable(status: int | None) -> bool:
 
 def fetch_enrichment(names: DataFrame, lookup: Callable[[str], Response], max_attempts: int = 4,
                      partitions: int | None = None, sleep: Callable[[float], None] = time.sleep,
-                     clock: Callable[[], float] = time.time) -> DataFrame:
+                     clock: Callable[[], float] = time.time, interval_s: float = 0.0) -> DataFrame:
     """Attempt log (full_name, attempt, status, body, retry_after_s,
-    reset_epoch_s, attempted_at) of looking up every name in ``names``."""
+    reset_epoch_s, attempted_at) of looking up every name in ``names``.
+
+    All tasks together send at most one request per ``interval_s`` seconds:
+    each of the ``partitions`` tasks (default: the cluster's cores) leaves
+    that many times the interval between its own."""
+    partitions = partitions or names.sparkSession.sparkContext.defaultParallelism
+    spacing = interval_s * partitions
+
     def run(batches):
         import datetime as dt
 
         import pandas as pd
+        due = None
         for b in batches:
             out = []
             for name in b["full_name"]:
                 backoff = 1.0
                 for attempt in range(1, max_attempts + 1):
+                    if due is not None and due > clock():
+                        sleep(due - clock())
                     now = clock()
+                    due = now + spacing
                     try:
                         resp = lookup(name)
                     except Exception:
@@ -79,8 +90,7 @@ def fetch_enrichment(names: DataFrame, lookup: Callable[[str], Response], max_at
             for c in ("status", "retry_after_s", "reset_epoch_s", "attempt"):
                 frame[c] = frame[c].astype("Int64")
             yield frame
-    parted = names.select("full_name").distinct()
-    parted = parted.repartition(partitions, "full_name") if partitions else parted
+    parted = names.select("full_name").distinct().repartition(partitions, "full_name")
     return parted.mapInPandas(run, S.ECO_ATTEMPTS)
 
 

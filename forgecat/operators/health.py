@@ -2,8 +2,7 @@
 score histogram, governance-file adoption and the security scorecard.
 
 "Found" rows are those with ``eco_subscribers`` set; pending and not-found
-rows carry no health data. The single-row metrics come from one aggregate
-over one scan; only file adoption needs a second pass (an explode).
+rows carry no health data. Every result comes from one scan.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from forgecat.functions import duck as D
 from forgecat.functions.values import round_scaled
-from forgecat.operators.ranking import global_position, one_row_join
 from forgecat.operators.summaries import share_of_max
 
 # Inclusive-exclusive bounds of the five score buckets, as labelled.
@@ -38,18 +36,22 @@ def _bucket_table(counts: list[Column]) -> Column:
                      for i, ((lo, hi), c) in enumerate(zip(DDS_BUCKETS, counts))])
 
 
-def _health_counts(repos: DataFrame) -> DataFrame:
-    """One scan: enriched_stats, the five bucket counts, the file-adoption
-    denominator and the scorecard count and mean."""
+def _health_measures() -> list[Column]:
+    """enriched_stats, the five bucket counts, the file-adoption denominator
+    and the scorecard count and mean."""
     found = is_found()
     scored = found & F.col("eco_dds").isNotNull()
     b = dds_bucket(F.col("eco_dds"))
-    return repos.agg(
+    return [
         F.count_if(found).alias("enriched_stats"),
         *[F.count_if(scored & (b == i)).alias(f"b{i}") for i in range(len(DDS_BUCKETS))],
         F.count_if(found & (F.size("eco_files") > 0)).alias("files_denominator"),
         F.count("eco_scorecard_score").alias("scorecard_count"),
-        F.avg("eco_scorecard_score").alias("scorecard_mean"))
+        F.avg("eco_scorecard_score").alias("scorecard_mean")]
+
+
+def _health_counts(repos: DataFrame) -> DataFrame:
+    return repos.agg(*_health_measures())
 
 
 def dds_histogram(repos: DataFrame) -> DataFrame:
@@ -63,21 +65,33 @@ def dds_bucket_shares(repos: DataFrame) -> DataFrame:
     return share_of_max(dds_histogram(repos), "repos", "share").select("bucket", "repos", "share")
 
 
-def _kind_counts(repos: DataFrame) -> DataFrame:
-    return (repos.where(is_found()).select(F.explode("eco_files").alias("kind"))
-            .where(F.col("kind") != "").groupBy("kind").agg(F.count(F.lit(1)).alias("present")))
+def _health_row(repos: DataFrame) -> DataFrame:
+    """One row from one scan: ``m``, the figures of ``_health_counts``, and
+    ``files``, the adoption of every kind in its order.
+
+    Each catalog row counts once for itself and once for every governance file
+    it has, so one grouping gives both. There are few kinds of files."""
+    kinds = F.filter(F.when(is_found(), F.col("eco_files")), lambda k: k != "")
+    tags = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(kinds, F.array().cast("array<string>")))
+    tagged = repos.select("eco_subscribers", "eco_dds", "eco_scorecard_score", "eco_files", F.explode(tags).alias("kind"))
+    measures = _health_measures()
+    names = ["enriched_stats", *[f"b{i}" for i in range(len(DDS_BUCKETS))], "files_denominator", "scorecard_count", "scorecard_mean"]
+    grouped = tagged.groupBy("kind").agg(F.count(F.lit(1)).alias("present"), *measures)
+    row = grouped.agg(
+        F.max(F.when(F.col("kind").isNull(), F.struct(*names))).alias("m"),
+        F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), F.struct((-F.col("present")).alias("order"), "kind")))).alias("kinds"))
+    count = lambda name: F.coalesce(F.col(f"m.{name}"), F.lit(0)).alias(name)
+    share = lambda k: round_scaled(-k["order"] / F.col("m.files_denominator").cast("double"), 3)
+    return row.select(
+        F.struct(*map(count, names[:-1]), F.col("m.scorecard_mean")).alias("m"),
+        F.transform("kinds", lambda k: F.struct(k["kind"].alias("kind"), (-k["order"]).alias("present"), share(k).alias("rate"))).alias("files"))
 
 
 def file_adoption(repos: DataFrame) -> DataFrame:
     """rank, kind, present, rate (present / found rows with any file,
     rounded to 3 places); present descending, kind ascending."""
-    denom = _health_counts(repos).select("files_denominator")
-    kinds = one_row_join(_kind_counts(repos), denom)
-    rate = F.when(F.col("files_denominator") > 0, round_scaled(
-        F.col("present") / F.col("files_denominator").cast("double"), 3)).otherwise(F.lit(0.0))
-    kinds = kinds.select("kind", "present", rate.alias("rate"))
-    ranked = global_position(kinds, [F.col("present").desc(), F.col("kind").asc()])
-    return ranked.select("rank", "kind", "present", "rate")
+    return (_health_row(repos).select(F.posexplode("files").alias("place", "f"))
+            .select((F.col("place") + 1).cast("int").alias("rank"), "f.*"))
 
 
 def scorecard_summary(repos: DataFrame) -> DataFrame:
@@ -89,20 +103,11 @@ def scorecard_summary(repos: DataFrame) -> DataFrame:
 
 def health_summary(repos: DataFrame) -> DataFrame:
     """The health document as one row."""
-    counts = _health_counts(repos)
-    buckets = F.transform(_bucket_table([F.col(f"b{i}") for i in range(len(DDS_BUCKETS))]),
-                          lambda s: F.struct(s["lo"].alias("lo"), s["hi"].alias("hi"),
-                                             s["repos"].alias("repos")))
-    head = counts.select(
-        "enriched_stats", buckets.alias("dds_buckets"), "scorecard_count",
-        F.coalesce(round_scaled(F.col("scorecard_mean"), 2), F.lit(0.0)).alias("scorecard_avg"))
-    files = file_adoption(repos).agg(F.sort_array(F.collect_list(
-        F.struct("rank", "kind", "present", "rate"))).alias("f"))
-    files = files.select(F.transform(F.coalesce("f", F.array()), lambda s: F.struct(
-        s["kind"].alias("kind"), s["present"].alias("present"), s["rate"].alias("rate")))
-        .alias("files"))
-    return one_row_join(head, files).select(
-        "enriched_stats", "dds_buckets", "files", "scorecard_count", "scorecard_avg")
+    buckets = F.transform(_bucket_table([F.col(f"m.b{i}") for i in range(len(DDS_BUCKETS))]),
+                          lambda s: F.struct(s["lo"].alias("lo"), s["hi"].alias("hi"), s["repos"].alias("repos")))
+    return _health_row(repos).select(
+        "m.enriched_stats", buckets.alias("dds_buckets"), "files", "m.scorecard_count",
+        F.coalesce(round_scaled(F.col("m.scorecard_mean"), 2), F.lit(0.0)).alias("scorecard_avg"))
 
 
 # Reference SQL (DuckDB, over the stored tables) --------------------------

@@ -3,13 +3,13 @@ log and stamp the catalog."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgecat import schemas as S
 from forgecat.operators.attempts import ENRICH_BUDGET, RESOLVE_ATTEMPTS_SQL, resolve_attempts
 from forgecat.operators.merge import apply_enrichment
-from forgecat.operators.ranking import global_position
+from forgecat.operators.ranking import global_position, top_k
 from forgecat.session import run_folder, written
 from forgecat.sources import snapshots
 from forgecat.sources.enrichment_docs import FLATTEN_ENRICHMENT_SQL
@@ -31,19 +31,24 @@ def resolve_pending(repos: DataFrame, attempts: DataFrame, budget: int = ENRICH_
     res = resolve_attempts(attempts, budget, with_values=True)
     out = names.join(res, "full_name", "left")
     return out.select("full_name", "stars", F.coalesce("outcome", F.lit("failed")).alias("outcome"),
-                      "deciding_attempt", "values")
+                      "deciding_attempt", "values", F.col("outcome").isNotNull().alias("requested"))
+
+
+def pass_results(repos: DataFrame, attempts: DataFrame, limit: int = 0, budget: int = ENRICH_BUDGET) -> DataFrame:
+    """``resolve_pending``, written once for all that read it; with ``limit``
+    only the names with the most stars."""
+    res = resolve_pending(repos, attempts, budget)
+    if limit:
+        res = res.orderBy(F.col("stars").desc_nulls_last(), F.col("full_name")).limit(limit)
+    return written(res, run_folder(repos.sparkSession, "resolved"))
 
 
 def enrich_pass(repos: DataFrame, attempts: DataFrame, synced_at, limit: int = 0,
                 budget: int = ENRICH_BUDGET) -> tuple[DataFrame, DataFrame]:
     """One pass over pending names, highest stars first. ``limit`` counts
     names attempted (0: all). Returns the new catalog (not yet written) and
-    a one-row DataFrame of stamped and failed name counts. The log is
-    resolved once and written; both results read that."""
-    res = resolve_pending(repos, attempts, budget)
-    if limit:
-        res = res.orderBy(F.col("stars").desc_nulls_last(), F.col("full_name")).limit(limit)
-    res = written(res, run_folder(repos.sparkSession, "resolved"))
+    a one-row DataFrame of stamped and failed name counts."""
+    res = pass_results(repos, attempts, limit, budget)
     counts = res.agg(F.count_if(F.col("outcome").isin("found", "not_found")).alias("stamped"),
                      F.count_if(F.col("outcome") == "failed").alias("failed"))
     return apply_enrichment(repos, res, synced_at), counts
@@ -62,16 +67,16 @@ def enrich_catalog(repos: DataFrame, attempts: DataFrame, out_dir: str, synced_a
     return snapshots.read_snapshot(spark, path)
 
 
-def next_enrichment_batch(enriched: DataFrame, attempts: DataFrame, limit: int = 500,
+def next_enrichment_batch(repos: DataFrame, attempts: DataFrame, synced_at, limit: int = 500,
                           budget: int = ENRICH_BUDGET) -> DataFrame:
-    """After a pass: the next ``limit`` pending rows, skipping names that
-    failed in this run's log, highest stars first."""
-    failed = resolve_attempts(attempts, budget).where(F.col("outcome") == "failed").select("full_name")
-    pending = enriched.where(F.col("eco_synced_at").isNull()).join(failed, "full_name", "left_anti")
+    """After a pass over ``repos``: the next ``limit`` pending rows, skipping
+    names that failed in it, highest stars first."""
+    res = pass_results(repos, attempts, 0, budget)
+    failed = res.where(F.col("requested") & (F.col("outcome") == "failed")).select("full_name")
+    pending = (apply_enrichment(repos, res, synced_at).where(F.col("eco_synced_at").isNull())
+               .join(failed, "full_name", "left_anti"))
     order = [F.col("stars").desc_nulls_last(), F.col("full_name").asc(), F.col("repo_id").asc()]
-    top = pending.select("repo_id", "full_name", "stars").orderBy(*order).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
-        .select("rank", "repo_id", "full_name", "stars")
+    return top_k(pending.select("repo_id", "full_name", "stars"), order, limit).select("rank", "repo_id", "full_name", "stars")
 
 
 def enrich_until_drained(repos: DataFrame, attempts: DataFrame, out_dir: str, synced_at,
@@ -84,32 +89,32 @@ def enrich_until_drained(repos: DataFrame, attempts: DataFrame, out_dir: str, sy
     Stamping one name never changes whether another name is pending, and
     the log is already landed, so the batches are consecutive slices of one
     fixed priority order. The log is read once for all pending names, the
-    per-batch stamped counts find the stopping batch, one job writes every
-    applied batch's changed rows (one folder per batch), and the final
-    catalog is committed as a snapshot."""
+    per-batch stamped counts find the stopping batch, and one job writes the
+    catalog with the ``batch`` that stamped each row. That one table holds the
+    catalog as every batch left it: see ``catalog_after_batch``."""
     spark = repos.sparkSession
     res = resolve_pending(repos, attempts, budget)
     ranked = global_position(res, [F.col("stars").desc_nulls_last(), F.col("full_name").asc()], "pos")
-    ranked = ranked.withColumn("batch", ((F.col("pos") - 1) / F.lit(batch)).cast("int"))
-    plan_path = f"{out_dir}/batches"
-    ranked.write.partitionBy("batch").parquet(plan_path)
-    planned = spark.read.parquet(plan_path)
-    per_batch = planned.groupBy("batch").agg(
-        F.count_if(F.col("outcome").isin("found", "not_found")).alias("stamped"))
-    stops = per_batch.agg(F.max("batch").alias("last"),
-                          F.min(F.when(F.col("stamped") == 0, F.col("batch"))).alias("stop"))
-    s = stops.first()
+    planned = ranked.withColumn("batch", ((F.col("pos") - 1) / F.lit(batch)).cast("int"))
+    stamps = F.col("outcome").isin("found", "not_found")
+    per_batch = planned.groupBy("batch").agg(F.count_if(stamps).alias("stamped"))
+    s = per_batch.agg(F.max("batch").alias("last"),
+                      F.min(F.when(F.col("stamped") == 0, F.col("batch"))).alias("stop")).first()
     last = -1 if s["last"] is None else s["last"] if s["stop"] is None else s["stop"]
-    applied = planned.where(F.col("batch") <= last)
-    rows = repos.join(applied.select("full_name", "batch"), "full_name")
-    changes = apply_enrichment(rows, applied.drop("batch"), synced_at)
-    (changes.repartition("batch").write.partitionBy("batch").option("compression", "zstd")
-     .parquet(f"{out_dir}/batch_changes"))
-    final = apply_enrichment(repos, applied, synced_at)
+    applied = planned.where((F.col("batch") <= last) & stamps)
+    rows = repos.join(applied.select("full_name", "batch"), "full_name", "left").select(*repos.columns, "batch")
+    final = apply_enrichment(rows, applied.drop("batch"), synced_at)
     path = snapshots.commit(final, f"{out_dir}/repos", 1, note=f"enriched in {last + 1} batches")
-    return snapshots.read_snapshot(spark, path)
+    return snapshots.read_snapshot(spark, path).drop("batch")
 
 
+def catalog_after_batch(repos: DataFrame, out_dir: str, batch: int) -> DataFrame:
+    """The catalog as batch number ``batch`` (from 0) of the run in ``out_dir``
+    left it; ``repos`` is what the run started from."""
+    final = snapshots.read_snapshot(repos.sparkSession, snapshots.latest(repos.sparkSession, f"{out_dir}/repos")[1])
+    later = final.where(F.col("batch") > batch).select("repo_id")
+    return (final.where(F.col("batch").isNull() | (F.col("batch") <= batch)).drop("batch")
+            .unionByName(repos.join(later, "repo_id", "left_semi").select(*S.REPOS_COLUMNS)))
 
 
 # Reference SQL (DuckDB, over the stored tables) --------------------------

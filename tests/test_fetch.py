@@ -68,3 +68,18 @@ def test_live_pass_with_a_limit_attempts_the_top_names(spark, tmp_path):
                          limit=2, partitions=2, sleep=lambda s: None)
     stamped = sorted(r["full_name"] for r in out.where(F.col("eco_synced_at").isNotNull()).collect())
     assert stamped == ["o/n0", "o/n1"]
+
+
+def test_requests_keep_the_interval_over_all_tasks(spark):
+    """The clock is moved by the made-up sleep alone, separately in each task."""
+    state = {"now": 1_800_000_000.0}
+
+    def sleep(seconds):
+        state["now"] += seconds
+
+    names = [f"o/n{i}" for i in range(40)]
+    log = fetch_enrichment(_names(spark, names), _scripted({n: [200] for n in names}), partitions=4,
+                           sleep=sleep, clock=lambda: state["now"], interval_s=0.5)
+    times = [r.attempted_at.timestamp() for r in log.coalesce(1).collect()]
+    gaps = [b - a for a, b in zip(times, times[1:]) if b > a]
+    assert len(gaps) >= 36 and min(gaps) >= 2.0

@@ -39,3 +39,8 @@ def test_drain_limits_each_leaf_before_the_shuffle(spark, sf001):
 def test_no_python_stage(spark, sf001, name):
     plan = _plan(getattr(jobs, f"{name}_job")(spark, sf001))
     assert not any(s in plan for s in PYTHON_STAGES)
+
+
+@pytest.mark.parametrize("name", ["health_summary", "file_adoption", "dds_histogram", "scorecard_summary"])
+def test_health_reads_the_catalog_once(spark, sf001, name):
+    assert _plan(getattr(jobs, f"{name}_job")(spark, sf001)).count("FileScan") == 1

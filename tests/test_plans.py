@@ -59,3 +59,14 @@ def test_failures_stay_pending(spark, sf001):
     still = enriched.join(failed, "full_name", "left_semi").where(F.col("eco_synced_at").isNotNull())
     pending_before = t.repos().where(F.col("eco_synced_at").isNull()).join(failed, "full_name", "left_semi")
     assert still.join(pending_before.select("repo_id"), "repo_id", "left_semi").count() == 0
+
+
+def test_every_batch_of_a_drained_run_can_be_read(spark, sf001):
+    """Batch after batch equals a pass with a limit, then one with a larger limit."""
+    t = TableSet(spark, sf001)
+    out = run_folder(spark, "drain-test")
+    PE.enrich_until_drained(t.repos(), t.eco_attempts(), out, "2026-07-06 00:00:00", batch=400)
+    for batch in (0, 1):
+        expected, _ = PE.enrich_pass(t.repos(), t.eco_attempts(), "2026-07-06 00:00:00", limit=400 * (batch + 1))
+        got = PE.catalog_after_batch(t.repos(), out, batch)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgecat.operators import approx as AP
 from forgecat.operators import attempts as AT
+from forgecat.operators import audit as AU
 from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
 from forgecat.operators import landed_windows as LW
 from forgecat.operators import search as SE
+from forgecat.operators import star_history as SH
 from forgecat.operators import summaries as SU
+from forgecat.operators import text_index as TI
 from forgecat.operators import items as IT
 from forgecat.operators import topics as TO
+from forgecat.plans import copies as PC
 from forgecat.plans import enrich as PE
 from forgecat.plans import enumerate as PN
 from forgecat.plans import ingest as PI
@@ -449,3 +453,38 @@ def approx_distinct_topics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_star_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return AP.approx_star_quantiles(_t(spark, root).repos())
+
+
+# Upkeep of the catalog -------------------------------------------------------
+
+def star_history_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return SH.star_history([t.repos_legacy_stored(), t.repos_stored()], SP.parse_search_pages(t.search_pages()))
+
+
+def validate_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Broken rows, also written aside with the number of rows per rule."""
+    out = run_folder(spark, "audit")
+    broken = written(AU.validate_catalog(_t(spark, root).repos_stored()), f"{out}/broken_rows")
+    written(AU.broken_per_rule(broken), f"{out}/rows_per_rule")
+    return broken
+
+
+def enrichment_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    return PE.enrichment_schedule(_t(spark, root).repos())
+
+
+def merge_catalog_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PC.merge_catalog_copies(t.repos(), conform_repos(t.repos_legacy_stored()), run_folder(spark, "merge-copies"))
+
+
+def prune_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PC.prune_catalog(t.search_pages(), _page_results(spark, t), t.repos(), run_folder(spark, "prune"), SYNCED_AT)
+
+
+def build_search_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the text index, sorted by gram, and count the repos of each gram."""
+    index = TI.text_index(_t(spark, root).repos()).repartitionByRange("gram", "repo_id").sortWithinPartitions("gram", "repo_id")
+    return TI.gram_counts(written(index, f"{run_folder(spark, 'text-index')}/grams"))

@@ -117,6 +117,17 @@ def catalog_after_batch(repos: DataFrame, out_dir: str, batch: int) -> DataFrame
             .unionByName(repos.join(later, "repo_id", "left_semi").select(*S.REPOS_COLUMNS)))
 
 
+def enrichment_schedule(repos: DataFrame, interval_ms: int = 260, run_ms: int = 120 * 60_000) -> DataFrame:
+    """When each pending name is requested if all workers together send one
+    request per ``interval_ms``, in runs of ``run_ms``: full_name, run (from 1)
+    and start_ms within the run. Names with the most stars come first."""
+    order = [F.col("stars").desc_nulls_last(), F.col("full_name").asc()]
+    place = F.col("place").cast("long") - 1
+    per_run = -(-run_ms // interval_ms)
+    return global_position(pending_name_priority(repos), order, "place").select(
+        "full_name", (F.floor(place / per_run) + 1).cast("int").alias("run"), (place % per_run * interval_ms).alias("start_ms"))
+
+
 # Reference SQL (DuckDB, over the stored tables) --------------------------
 
 def _apply_sql(names_filter: str = "", base: str = CONFORM_CATALOG_SQL) -> str:
@@ -183,3 +194,10 @@ def enrich_live(repos: DataFrame, lookup, out_dir: str, synced_at, limit: int =
     log = fetch_enrichment(names, lookup, budget, partitions, sleep or time.sleep)
     landed = land_attempts(log, f"{out_dir}/attempts")
     return enrich_catalog(repos, landed, out_dir, synced_at, 1, budget)
+
+
+ENRICHMENT_SCHEDULE_SQL = """
+WITH p AS (SELECT full_name, row_number() OVER (ORDER BY max(stars) DESC NULLS LAST, full_name) - 1 AS i
+           FROM repos WHERE eco_synced_at IS NULL GROUP BY full_name)
+SELECT full_name, CAST(i // 27693 + 1 AS INTEGER) AS run, i % 27693 * 260 AS start_ms FROM p
+"""

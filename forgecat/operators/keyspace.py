@@ -117,15 +117,19 @@ def node_counts(points: DataFrame, roots: DataFrame, cap: int = DEFAULT_CAP) ->
     r = roots.select("band_index", F.col("star_min").alias("r_lo"), F.col("star_max").alias("r_hi"),
                      F.col("date_min").alias("r_d0"), F.col("date_max").alias("r_d1"))
     hist = hist.join(F.broadcast(r), "band_index")
-    bounds = [F.col(c) for c in ("r_lo", "r_hi", "r_d0", "r_d1")]
-    by_stars, by_days = _ancestor_chains(*bounds, F.col("stars"), F.col("created_day"))
-    per_star = (hist.groupBy("band_index", "stars", "r_lo", "r_hi", "r_d0", "r_d1")
-                .agg(F.sum("n").alias("n"), F.min("created_day").alias("created_day")))
-    crowded = per_star.where(F.col("n") > cap).select("stars")
-    star_nodes = per_star.select("band_index", "n", F.posexplode(by_stars).alias("depth", "w"))
-    day_nodes = (hist.join(crowded, "stars", "left_semi")
-                 .select("band_index", "n", F.size(by_stars).alias("above"), F.posexplode(by_days).alias("below", "w"))
-                 .select("band_index", "n", (F.col("above") + F.col("below")).alias("depth"), "w"))
+    by_stars, _ = _ancestor_chains(*[F.col(c) for c in ("r_lo", "r_hi", "r_d0", "r_d1")], F.col("stars"), F.col("r_d0"))
+    per_star = (hist.groupBy("band_index", "stars", "r_lo", "r_hi", "r_d0", "r_d1").agg(F.sum("n").alias("n"))
+                .select("band_index", "stars", "n", by_stars.alias("path")))
+    star_nodes = per_star.select("band_index", "n", F.posexplode_outer("path").alias("depth", "w"))
+    # A day's path is the same for every star value, and a calendar has few days.
+    path = _halving_path(*[_day_number(F.col(c)) for c in ("r_d0", "r_d1", "created_day")], _DAY_STEPS)
+    days = hist.select("created_day", "r_d0", "r_d1").distinct().select("created_day", F.slice(path, 2, 1 << 20).alias("path"))
+    crowded = per_star.where(F.col("n") > cap).select("stars", F.size("path").alias("above"))
+    star, lo, hi = F.col("stars").cast("int"), _day_of(F.col("p.lo")), _day_of(F.col("p.hi"))
+    day_nodes = (hist.join(crowded, "stars").join(days, "created_day")
+                 .select("band_index", "n", "stars", "above", F.posexplode_outer("path").alias("below", "p")).where("p IS NOT NULL")
+                 .select("band_index", "n", (F.col("above") + F.col("below")).alias("depth"),
+                         F.struct(star.alias("star_min"), star.alias("star_max"), lo.alias("date_min"), hi.alias("date_max")).alias("w")))
     nodes = star_nodes.union(day_nodes)
     return (nodes.groupBy("band_index", "depth", F.col("w.star_min").alias("star_min"),
                           F.col("w.star_max").alias("star_max"),
@@ -196,7 +200,7 @@ def ancestors(nodes: DataFrame, min_stars: int = 10, max_stars: int = STAR_CEILI
     chain = F.concat(*_ancestor_chains(F.col("r_lo"), F.col("r_hi"), F.col("r_d0"), F.col("r_d1"),
                                        F.col("star_min"), F.col("date_min")))
     x = nodes.join(F.broadcast(roots), "band_index").select(
-        *WINDOW_KEY, "depth", F.posexplode(chain).alias("a_depth", "a"))
+        *WINDOW_KEY, "depth", F.posexplode_outer(chain).alias("a_depth", "a"))
     return x.where(F.col("a_depth") <= F.col("depth")).select(
         *WINDOW_KEY, F.col("a.star_min").alias("a_star_min"), F.col("a.star_max").alias("a_star_max"),
         F.col("a.date_min").alias("a_date_min"), F.col("a.date_max").alias("a_date_max"))

@@ -22,6 +22,7 @@ from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import keyspace as KS
 from forgecat.operators import landed_windows as LW
+from forgecat.operators import related as RE
 from forgecat.operators import search as SE
 from forgecat.operators import star_history as SH
 from forgecat.operators import summaries as SU
@@ -32,6 +33,7 @@ from forgecat.plans import copies as PC
 from forgecat.plans import enrich as PE
 from forgecat.plans import enumerate as PN
 from forgecat.plans import ingest as PI
+from forgecat.plans import progress as PP
 from forgecat.plans import refresh as PF
 from forgecat.plans import report as PR
 from forgecat.plans import setup as PS
@@ -39,6 +41,7 @@ from forgecat.session import run_folder, written
 from forgecat.streaming import crawl as ST_C
 from forgecat.streaming import enrichment as ST_E
 from forgecat.streaming import ingest as ST_I
+from forgecat.streaming import quota as ST_Q
 from forgecat.streaming import retry_stats as ST_R
 from forgecat.sources import enrichment_docs as ED
 from forgecat.sources import search_pages as SP
@@ -48,6 +51,8 @@ from forgecat.sources.tables import TableSet, conform_repos
 
 AS_OF = "2026-07-06 00:00:00"
 SYNCED_AT = "2026-07-06 00:00:00"
+#: The days on which the stored feeds landed.
+FEED_DAYS = ("2026-06-23", "2026-07-05")
 
 
 def _t(spark: SparkSession, root: str) -> TableSet:
@@ -441,6 +446,12 @@ def refresh_site_job(spark: SparkSession, root: str) -> DataFrame:
                            run_folder(spark, "refresh"), AS_OF)
 
 
+def quota_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ST_Q.quota_usage(spark, t.path("search_pages"), t.path("drain_log"), t.path("eco_attempts"),
+                            run_folder(spark, "quota"))
+
+
 # Approximate summaries -----------------------------------------------------
 
 def approx_topic_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -488,3 +499,12 @@ def build_search_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the text index, sorted by gram, and count the repos of each gram."""
     index = TI.text_index(_t(spark, root).repos()).repartitionByRange("gram", "repo_id").sortWithinPartitions("gram", "repo_id")
     return TI.gram_counts(written(index, f"{run_folder(spark, 'text-index')}/grams"))
+
+
+def crawl_progress_history_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return PP.crawl_progress_history(t.search_pages(), t.repos(), t.windows(), t.eco_attempts(), *FEED_DAYS)
+
+
+def related_repos_job(spark: SparkSession, root: str) -> DataFrame:
+    return RE.related_repos(_t(spark, root).repos())

@@ -28,18 +28,20 @@ def with_window(results: DataFrame) -> DataFrame:
     return results.where(F.col("query") == window_query(*[F.col(c) for c in WINDOW_KEY]))
 
 
-def landed_windows(results: DataFrame, cap: int = DEFAULT_CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+def landed_windows(results: DataFrame, cap: int = DEFAULT_CAP, page_size: int = PAGE_SIZE, per: tuple[str, ...] = ()) -> DataFrame:
     """Drained windows among ``results`` (the written ``page_results``): the
     four bounds, total_count, fetched (items on the needed pages, repeats
     included) and incomplete (a needed page reported incomplete results).
 
     Of repeated pages the last landed one counts. An empty page after the first
     ends its window. No window needs more than ``cap / page_size`` pages, so the
-    list that a window gathers is short."""
+    list that a window gathers is short. Rows that differ in the columns ``per``
+    are judged apart."""
+    key = [*per, *WINDOW_KEY]
     page = F.struct("page_id", "total_count", "incomplete_results", F.size("ids").alias("items"))
     pages = (with_window(results.where("decodes")).where(F.col("page").between(1, -(-cap // page_size)))
-             .groupBy(*WINDOW_KEY, "page").agg(F.max(page).alias("p")).select(*WINDOW_KEY, "page", "p.*"))
-    wins = pages.groupBy(*WINDOW_KEY).agg(
+             .groupBy(*key, "page").agg(F.max(page).alias("p")).select(*key, "page", "p.*"))
+    wins = pages.groupBy(*key).agg(
         F.max(F.when(F.col("page") == 1, F.col("total_count"))).alias("total_count"),
         F.min(F.when((F.col("page") > 1) & (F.col("items") == 0), F.col("page"))).alias("_end"),
         F.collect_list(F.struct("page", "items", "incomplete_results")).alias("_pages"))
@@ -48,7 +50,7 @@ def landed_windows(results: DataFrame, cap: int = DEFAULT_CAP, page_size: int =
     wins = wins.withColumn("_pages", F.filter("_pages", lambda p: p["page"] <= F.col("_need")))
     items = F.aggregate("_pages", F.lit(0), lambda total, p: total + p["items"])
     return wins.where(F.size("_pages") == F.col("_need")).select(
-        *WINDOW_KEY, "total_count", F.when(F.col("total_count") == 0, 0).otherwise(items).alias("fetched"),
+        *key, "total_count", F.when(F.col("total_count") == 0, 0).otherwise(items).alias("fetched"),
         F.exists("_pages", lambda p: p["incomplete_results"]).alias("incomplete"))
 
 

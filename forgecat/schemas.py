@@ -111,6 +111,18 @@ ECO_ATTEMPTS = T.StructType([
     T.StructField("attempted_at", T.TimestampNTZType(), False),
 ])
 
+DRAIN_LOG = T.StructType([
+    T.StructField("request_id", T.LongType(), False),
+    T.StructField("star_min", T.IntegerType(), False),
+    T.StructField("star_max", T.IntegerType(), False),
+    T.StructField("date_min", T.DateType(), False),
+    T.StructField("date_max", T.DateType(), False),
+    T.StructField("page", T.IntegerType(), False),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("items", T.IntegerType()),
+    T.StructField("landed_at", T.TimestampNTZType(), False),
+])
+
 # One search item as the forge's search API returns it; times are RFC 3339
 # text, converted later.
 SEARCH_ITEM = T.StructType([

@@ -118,14 +118,16 @@ def invalid_search_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "query", "page", "attempt", "status", "reason"))
 
 
-def page_results(pages: DataFrame) -> DataFrame:
+def page_results(pages: DataFrame, with_names: bool = False) -> DataFrame:
     """What every landed page returned, without the items' content: page_id,
     query, page, ``decodes``, total_count, incomplete_results and ``ids``, one
-    per item. Accepts raw pages or the output of ``decoded_pages``. Write it
-    before filtering, as a filter on a decoded column decodes again."""
+    per item; ``with_names`` adds the items' ``names`` and the page's
+    ``fetched_at``. Accepts raw pages or the output of ``decoded_pages``. Write
+    it before filtering, as a filter on a decoded column decodes again."""
     decoded = pages if "decodes" in pages.columns else decoded_pages(pages)
+    names = F.coalesce("_body.items.full_name", F.array().cast("array<string>")).alias("names")
     return decoded.select(
-        "page_id", "query", "page", "decodes",
+        "page_id", "query", "page", "decodes", *(["fetched_at", names] if with_names else []),
         F.coalesce("_body.total_count", F.lit(0)).alias("total_count"),
         F.coalesce("_body.incomplete_results", F.lit(False)).alias("incomplete_results"),
         F.coalesce("_body.items.id", F.array().cast("array<bigint>")).alias("ids"))

@@ -30,20 +30,21 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def misra_gries(k: int):
     """mapInPandas function: one partition's topics to at most ``k``
-    (topic, count) counters, each undercounting by at most n / (k + 1)."""
+    (topic, count) counters, each undercounting by at most n / (k + 1).
+
+    After every batch the count of the first topic beyond ``k`` is taken off
+    all counters. That removes it from more than ``k`` of them at a time, which
+    bounds the sum of all such cuts, and no more than ``k`` stay in memory."""
     def summarize(batches):
         import pandas as pd
-        counts = None
+        counts = pd.Series(dtype="int64")
         for b in batches:
-            vc = b["topic"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            cut = counts.iloc[k]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"topic": counts.index.astype(str), "estimate": counts.values.astype("int64")})
+            counts = counts.add(b["topic"].value_counts(), fill_value=0).astype("int64").sort_values(ascending=False)
+            if len(counts) > k:
+                cut = counts.iloc[k]
+                counts = counts[counts > cut] - cut
+        if len(counts):
+            yield pd.DataFrame({"topic": counts.index.astype(str), "estimate": counts.values})
     return summarize
 
 

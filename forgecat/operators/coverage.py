@@ -11,7 +11,7 @@ it touches, so the work follows the output rather than leaves x cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgecat.functions import duck as D
@@ -19,7 +19,6 @@ from forgecat.functions.bands import BANDS, band_hi, band_label, band_lo, band_o
 from forgecat.functions.bands import first_band_reaching, last_band_starting
 from forgecat.functions.values import as_ntz, month_label, overlap_days, overlap_ints, round_scaled
 from forgecat.operators.keyspace import leaf_windows
-from forgecat.operators.ranking import one_row_join
 from forgecat.schemas import WINDOW_KEY
 
 AXIS_START = "2007-01-01"
@@ -107,9 +106,8 @@ def coverage_matrix(repos: DataFrame, windows: DataFrame, as_of) -> DataFrame:
 
 def coverage_levels(repos: DataFrame, windows: DataFrame, as_of) -> DataFrame:
     """Display level 0..4 (log-scaled density) and crawl state per cell."""
-    m = coverage_matrix(repos, windows, as_of)
-    top = m.agg(F.greatest(F.lit(1), F.max("repos")).alias("m"))
-    x = one_row_join(m, top)
+    everywhere = Window.partitionBy(F.lit(0))  # the grid: bands times months
+    x = coverage_matrix(repos, windows, as_of).withColumn("m", F.greatest(F.lit(1), F.max("repos").over(everywhere)))
     level = F.when(F.col("repos") == 0, F.lit(0)).otherwise(F.least(F.lit(4), F.greatest(F.lit(1), F.ceil(
         F.lit(4.0) * F.log(F.col("repos") + F.lit(1.0)) / F.log(F.col("m") + F.lit(1.0))).cast("int"))))
     state = (F.when(F.col("repos") > 0, "populated").when(F.col("cov") >= 0.5, "scanned")

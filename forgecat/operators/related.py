@@ -58,9 +58,9 @@ def nearest_groups(groups: DataFrame, work_dir: str, keep: int, whole: int) -> D
         listed = (counted.where(F.col("n") <= whole).drop("n")
                   .unionByName(crowded.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= keep).drop("_n")))
         lists = listed.groupBy("shared").agg(F.collect_list(F.struct("place", F.col("id").alias("other"), "topics")).alias("listed"))
-        common = lambda o: F.size(F.array_intersect("topics", o["topics"]))
-        alike = F.transform("listed", lambda o: F.struct(
-            (-common(o) / (F.size("topics") + F.size(o["topics"]) - common(o))).alias("unlike"), o["place"].alias("place"), o["other"].alias("other")))
+        both = F.transform("listed", lambda o: F.struct(F.size(F.array_intersect("topics", o["topics"])).alias("common"), F.size(o["topics"]).alias("size"), o["place"], o["other"]))
+        alike = F.transform(both, lambda o: F.struct(
+            (-o["common"] / (F.size("topics") + o["size"] - o["common"])).alias("unlike"), o["place"].alias("place"), o["other"].alias("other")))
         near = written(carriers.join(lists, "shared").select("id", F.slice(F.array_sort(alike), 1, keep).alias("near")), f"{work_dir}/near{level}")
         found = near if found is None else found.unionByName(near)
         if crowded.isEmpty():
@@ -75,7 +75,7 @@ def nearest_groups(groups: DataFrame, work_dir: str, keep: int, whole: int) -> D
         "id", (-F.col("n.unlike")).alias("similarity"), F.col("n.other").alias("other"))
 
 
-def related_repos(repos: DataFrame, k: int = 10, whole: int = 50) -> DataFrame:
+def related_repos(repos: DataFrame, k: int = 10, whole: int = 200) -> DataFrame:
     """The ``k`` repos most like each repo: repo_id, rank, related_id and
     similarity (shared topics divided by all topics of both). Ties go to more
     stars, then the smaller id. repo_id is unique; repos without topics or

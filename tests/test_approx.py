@@ -52,3 +52,24 @@ def test_empty_catalog(spark):
     empty = spark.createDataFrame([], "stars int, topics array<string>")
     assert AP.approx_topic_counts(empty).count() == 0
     assert AP.approx_distinct_topics(empty).first()["distinct_topics"] == 0
+
+
+def test_summary_stays_within_its_counters_between_batches():
+    """Many small batches of mostly rare topics, against exact counts."""
+    import random
+    from collections import Counter
+
+    import pandas as pd
+
+    draw, k, held = random.Random(3), 20, []
+    topics = [draw.choice(["python", "web", f"rare{draw.randrange(5000)}"]) for _ in range(9000)]
+
+    def batches():
+        for i in range(0, len(topics), 300):
+            yield pd.DataFrame({"topic": topics[i:i + 300]})
+
+    for part in AP.misra_gries(k)(batches()):
+        held += part.itertuples(index=False)
+    exact = Counter(topics)
+    assert len(held) <= k and {"python", "web"} <= {t for t, _ in held}
+    assert all(0 <= exact[t] - n <= len(topics) / (k + 1) for t, n in held)

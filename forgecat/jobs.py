@@ -36,6 +36,7 @@ from forgecat.plans import ingest as PI
 from forgecat.plans import progress as PP
 from forgecat.plans import refresh as PF
 from forgecat.plans import report as PR
+from forgecat.plans import running_report as PU
 from forgecat.plans import setup as PS
 from forgecat.session import run_folder, written
 from forgecat.streaming import crawl as ST_C
@@ -397,6 +398,18 @@ def aggregate_report_job(spark: SparkSession, root: str) -> DataFrame:
     return PR.build_report(t.repos(), t.windows(), run_folder(spark, "report"), AS_OF)
 
 
+def report_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count the stored catalog, take in the landed pages, and bring the
+    report and its counts up to date from the parts that changed."""
+    t, work = _t(spark, root), run_folder(spark, "running-report")
+    ST_I.seed_catalog(t.repos(), f"{work}/repos")
+    table = ST_I.catalog_table(spark, f"{work}/repos")
+    PU.refresh_counts(table, f"{work}/counts")
+    ST_I.merge_pages(t.search_pages(), 0, table, SYNCED_AT)
+    PU.refresh_report(table, t.windows(), f"{work}/counts", f"{work}/report", AS_OF)
+    return PU.refresh_counts(table, f"{work}/counts")
+
+
 # Streams -------------------------------------------------------------------
 
 def stream_ingest_pages_job(spark: SparkSession, root: str) -> DataFrame:

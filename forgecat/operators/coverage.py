@@ -97,8 +97,10 @@ def coverage_ratio(windows: DataFrame, repos: DataFrame, as_of) -> DataFrame:
 
 def coverage_matrix(repos: DataFrame, windows: DataFrame, as_of) -> DataFrame:
     """Every band x month cell with its label, density and coverage."""
-    density = coverage_density(repos, as_of)
-    ratio = coverage_ratio(windows, repos, as_of)
+    return dense_matrix(coverage_density(repos, as_of), coverage_ratio(windows, repos, as_of))
+
+
+def dense_matrix(density: DataFrame, ratio: DataFrame) -> DataFrame:
     cells = ratio.join(density, ["band_index", "month"], "left")
     return cells.select("band_index", band_label(F.col("band_index")).alias("label"), "month",
                         F.coalesce("repos", F.lit(0)).cast("long").alias("repos"), "cov")

@@ -17,7 +17,7 @@ from forgecat.functions import duck as D
 from forgecat.operators import coverage as CO
 from forgecat.operators import health as HE
 from forgecat.operators import summaries as SU
-from forgecat.functions.bands import band_table
+from forgecat.functions.bands import BANDS, band_table
 from forgecat.operators.ranking import one_row_join
 from forgecat.session import run_folder, written
 from forgecat.sources import sinks
@@ -25,19 +25,16 @@ from forgecat.sources import sinks
 _RESULT = "output string, entries long"
 
 
-def coverage_document(repos: DataFrame, windows: DataFrame, as_of) -> DataFrame:
+def coverage_document(matrix: DataFrame, months: DataFrame) -> DataFrame:
     """{bands: [{lo, hi, label}], months: [...], cells: [[{repos, cov}]]},
     cells indexed by band then month, as one JSON text."""
-    spark = repos.sparkSession
-    m = CO.coverage_matrix(repos, windows, as_of)
-    rows = (m.groupBy("band_index")
+    rows = (matrix.groupBy("band_index")
             .agg(F.sort_array(F.collect_list(F.struct("month", "repos", "cov"))).alias("cells")))
     grid = rows.agg(F.sort_array(F.collect_list(F.struct("band_index", "cells"))).alias("g"))
-    months = CO.coverage_months(repos, as_of).agg(
-        F.sort_array(F.collect_list(F.struct("month_index", "month"))).alias("m"))
-    bands = band_table(spark).agg(
+    axis = months.agg(F.sort_array(F.collect_list(F.struct("month_index", "month"))).alias("m"))
+    bands = band_table(matrix.sparkSession).agg(
         F.sort_array(F.collect_list(F.struct("band_index", "lo", "hi", "label"))).alias("b"))
-    doc = one_row_join(one_row_join(grid, months), bands)
+    doc = one_row_join(one_row_join(grid, axis), bands)
     return doc.select(F.to_json(F.struct(
         F.transform("b", lambda x: F.struct(x["lo"].alias("lo"), x["hi"].alias("hi"),
                                             x["label"].alias("label"))).alias("bands"),
@@ -46,34 +43,44 @@ def coverage_document(repos: DataFrame, windows: DataFrame, as_of) -> DataFrame:
             c["repos"].alias("repos"), c["cov"].alias("cov")))).alias("cells"))).alias("value"))
 
 
-def build_report(repos: DataFrame, windows: DataFrame, out_dir: str, as_of) -> DataFrame:
-    """Write meta, top_repos, the ranking extract, trends, topics,
-    languages, coverage and health below ``out_dir`` (replacing earlier
-    outputs) and return one row per output with its entry count."""
-    spark = repos.sparkSession
-    pin = run_folder(spark, "report-pin")
-    pinned, wins = written(repos, f"{pin}/repos"), written(windows, f"{pin}/crawl_windows")
-    n_months = CO.coverage_months(pinned, as_of).count()
+def publish(repos: DataFrame, summaries: dict[str, DataFrame], months: DataFrame, out_dir: str) -> DataFrame:
+    """Write the ranking extract of ``repos`` and the ``summaries`` below
+    ``out_dir`` in a fixed order, and return one row per output with its entry
+    count. ``summaries`` holds meta, top_repos, trends, topics, languages,
+    coverage (one row per cell) and health."""
     results = []
 
-    def publish(name, df, order=None, single=False, entries=None):
-        rows = df.persist()
-        count = entries if entries is not None else rows.count()
+    def document(name, order=None, single=False):
+        rows = summaries[name].persist()
+        count = 1 if single else rows.count()
         sinks.write_summary(sinks.summary_document(rows, order, single), f"{out_dir}/{name}.json")
         rows.unpersist()
         results.append((name, count))
 
-    publish("meta", SU.meta_summary(pinned, as_of), single=True, entries=1)
-    publish("top_repos", SU.top_repos(pinned), order=["rank"])
-    sinks.write_ranking(pinned, f"{out_dir}/extract")
-    results.append(("extract", spark.read.parquet(f"{out_dir}/extract").count()))
-    publish("trends", SU.yearly_trends(pinned), order=["year"])
-    publish("topics", SU.topic_counts(pinned), order=["rank"])
-    publish("languages", SU.language_counts(pinned), order=["rank"])
-    sinks.write_summary(coverage_document(pinned, wins, as_of), f"{out_dir}/coverage.json")
-    results.append(("coverage", 8 * n_months))
-    publish("health", HE.health_summary(pinned), single=True, entries=1)
-    return spark.createDataFrame(results, _RESULT)
+    document("meta", single=True)
+    document("top_repos", order=["rank"])
+    sinks.write_ranking(repos, f"{out_dir}/extract")
+    results.append(("extract", repos.sparkSession.read.parquet(f"{out_dir}/extract").count()))
+    document("trends", order=["year"])
+    document("topics", order=["rank"])
+    document("languages", order=["rank"])
+    sinks.write_summary(coverage_document(summaries["coverage"], months), f"{out_dir}/coverage.json")
+    results.append(("coverage", len(BANDS) * months.count()))
+    document("health", single=True)
+    return repos.sparkSession.createDataFrame(results, _RESULT)
+
+
+def build_report(repos: DataFrame, windows: DataFrame, out_dir: str, as_of) -> DataFrame:
+    """Write meta, top_repos, the ranking extract, trends, topics,
+    languages, coverage and health below ``out_dir`` (replacing earlier
+    outputs) and return one row per output with its entry count."""
+    pin = run_folder(repos.sparkSession, "report-pin")
+    pinned, wins = written(repos, f"{pin}/repos"), written(windows, f"{pin}/crawl_windows")
+    summaries = {
+        "meta": SU.meta_summary(pinned, as_of), "top_repos": SU.top_repos(pinned), "trends": SU.yearly_trends(pinned),
+        "topics": SU.topic_counts(pinned), "languages": SU.language_counts(pinned),
+        "coverage": CO.coverage_matrix(pinned, wins, as_of), "health": HE.health_summary(pinned)}
+    return publish(pinned, summaries, CO.coverage_months(pinned, as_of), out_dir)
 
 
 def export_ranking_extract(repos: DataFrame, path: str) -> DataFrame:

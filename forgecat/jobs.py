@@ -393,6 +393,13 @@ def export_ranking_extract_job(spark: SparkSession, root: str) -> DataFrame:
     return PR.export_ranking_extract(_t(spark, root).repos(), run_folder(spark, "extract"))
 
 
+def top_of_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the extract, then read the front page's repos from it."""
+    path = f"{run_folder(spark, 'extract')}/ranking"
+    SK.write_ranking(_t(spark, root).repos(), path)
+    return SK.read_top_ranking(spark, path)
+
+
 def aggregate_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return PR.build_report(t.repos(), t.windows(), run_folder(spark, "report"), AS_OF)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from forgecat.functions.bands import STAR_CEILING, band_of, star_bands
 from forgecat.functions.values import as_date, overlap_days, overlap_ints
-from forgecat.operators.rectangles import join_points, month_index, rect_cells, star_bucket
+from forgecat.operators.rectangles import count_inside, join_points, month_index, rect_cells, star_bucket
 from forgecat.operators.summaries import leaf_filter
 from forgecat.schemas import WINDOW_KEY
 from forgecat.session import checkpoint_root
@@ -259,9 +259,7 @@ def recount_windows(repos: DataFrame, windows: DataFrame) -> DataFrame:
     """Non-fork repos inside every recorded window (zeros included) beside
     the count the crawl reported."""
     hist = star_day_histogram(_non_fork_points(repos))
-    w = windows.select(*WINDOW_KEY).distinct()
-    inside = join_points(hist, w).groupBy(*WINDOW_KEY).agg(F.sum("n").alias("counted"))
-    out = windows.join(inside, WINDOW_KEY, "left")
+    out = windows.join(count_inside(hist, windows.select(*WINDOW_KEY).distinct()), WINDOW_KEY, "left")
     counted = F.coalesce(F.col("counted"), F.lit(0)).cast("long")
     return out.select(*WINDOW_KEY, "total_count", counted.alias("counted"),
                       (counted - F.col("total_count")).cast("long").alias("diff"))

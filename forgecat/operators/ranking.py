@@ -39,6 +39,26 @@ def global_position(df: DataFrame, order: list[Column], rank_col: str = "rank")
         .drop("_part", "_local", "_offset")
 
 
+def least_stars_of_top(star_counts: DataFrame, k: int) -> int | None:
+    """The star count down to which there are at least ``k`` repos, from the
+    ``repos`` of each ``stars`` value; None if fewer have one at all. A scan for
+    the first ``k`` by stars needs no row below it.
+
+    The power of two in which the ``k``-th repo lies is found first, then the
+    value: at most 32 and ``k`` small rows reach the driver."""
+    counts = star_counts.where(F.col("stars").isNotNull())
+    octave = F.length(F.bin(F.greatest("stars", F.lit(0)).cast("long")))
+    left = k
+    for o in counts.groupBy(octave.alias("o")).agg(F.sum("repos").alias("repos")).orderBy(F.col("o").desc()).collect():
+        if o.repos >= left:
+            for row in counts.where(octave == o.o).orderBy(F.col("stars").desc()).limit(left).collect():
+                left -= row.repos
+                if left <= 0:
+                    return row.stars
+        left -= o.repos
+    return None
+
+
 def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two single-row aggregates side by side."""
     return left.withColumn("_one", F.lit(1)).join(

@@ -15,7 +15,7 @@ side is broadcast, otherwise both sides shuffle on the cell and a hot cell
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,61 @@ def join_points(points: DataFrame, rects: DataFrame, how: str = "inner",
     if how in ("left_semi", "left_anti"):
         return joined.drop("_sb", "_mi")
     return joined.drop(pc["_sb"]).drop(pc["_mi"]).drop(rc["_sb"]).drop(rc["_mi"])
+
+
+#: Blocks of star values have 1, 2, 4 ... values; this many sizes hold any int.
+BLOCK_SIZES = 33
+
+
+def _blocks_of(stars: Column) -> Column:
+    """The block of each size that a star value lies in."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), lambda size: F.struct(
+        size.alias("size"), _halved(_shifted(stars), size).alias("block")))
+
+
+def _shifted(stars: Column) -> Column:
+    return stars.cast("long") + F.lit(1 << 31)
+
+
+def _halved(value: Column, times: Column) -> Column:
+    return F.call_function("shiftright", value, times)
+
+
+def _blocks_within(lo: Column, hi: Column) -> Column:
+    """The fewest blocks that together hold exactly the values lo .. hi: at
+    most two of each size, one at either end of what larger blocks leave."""
+    def ends(size: Column) -> Column:
+        first = -_halved(-_shifted(lo), size)  # rounded up
+        end = _halved(_shifted(hi) + 1, size)
+        left = F.when((first < end) & (first % 2 == 1), first)
+        right = F.when((first + first % 2 < end) & (end % 2 == 1), end - 1)
+        return F.transform(F.array_compact(F.array(left, right)),
+                           lambda b: F.struct(size.alias("size"), b.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), ends))
+
+
+def count_inside(histogram: DataFrame, rects: DataFrame) -> DataFrame:
+    """``rects`` (distinct star_min, star_max, date_min, date_max) with
+    ``counted``, the summed ``n`` of the (stars, created_day, n) rows inside.
+
+    A rectangle is a few blocks of star values, and in each block the
+    difference of two running totals over days. So a row of the histogram is
+    read once per block size however many rectangles overlap there, and a
+    block's totals are one row per day. Empty rectangles count 0."""
+    key = ["star_min", "star_max", "date_min", "date_max"]
+    real = (F.col("star_min") <= F.col("star_max")) & (F.col("date_min") <= F.col("date_max"))
+    edges = F.array(F.struct(F.date_sub("date_min", 1).alias("day"), F.lit(-1).alias("sign")),
+                    F.struct(F.col("date_max").alias("day"), F.lit(1).alias("sign")))
+    asked = (rects.where(real).select(*key, F.inline(_blocks_within(F.col("star_min"), F.col("star_max"))))
+             .select(*key, "size", "block", F.inline(edges)))
+    places = asked.select("size", "block", "day").distinct()
+    rows = (histogram.select(F.inline(_blocks_of(F.col("stars"))), F.col("created_day").alias("day"), "n")
+            .join(places.select("size", "block").distinct(), ["size", "block"], "left_semi"))
+    per_day = (rows.unionByName(places.withColumn("n", F.lit(0).cast("long")))
+               .groupBy("size", "block", "day").agg(F.sum("n").alias("n")))
+    until = Window.partitionBy("size", "block").orderBy("day")
+    totals = per_day.withColumn("total", F.sum("n").over(until)).drop("n")
+    counted = (asked.join(totals, ["size", "block", "day"]).groupBy(*key)
+               .agg(F.sum(F.col("sign") * F.col("total")).alias("counted")))
+    return rects.join(counted, key, "left").withColumn("counted", F.coalesce("counted", F.lit(0)).cast("long"))

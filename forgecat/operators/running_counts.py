@@ -132,28 +132,9 @@ def newest_month(counts: DataFrame) -> DataFrame:
     return _of(counts, "month").agg(F.to_timestamp_ntz(F.concat(F.max("value"), F.lit("-01 00:00:00"))).alias("created_at"))
 
 
-def least_stars_of_top(counts: DataFrame, k: int) -> int | None:
-    """The star count down to which there are at least ``k`` repos; None if
-    fewer have one at all. A scan for the first ``k`` needs no row below it.
-
-    Star values are few beside repos, yet they are ranked in steps: first the
-    power of two in which the ``k``-th repo lies, then its values."""
-    stars = _of(counts, "stars").select(F.col("value").cast("int").alias("s"), "repos")
-    octave = F.length(F.bin(F.greatest("s", F.lit(0)).cast("long")))
-    need, found = k, None
-    for row in stars.groupBy(octave.alias("o")).agg(F.sum("repos").alias("repos")).orderBy(F.col("o").desc()).collect():
-        if row.repos >= need:
-            found = row.o
-            break
-        need -= row.repos
-    if found is None:
-        return None
-    best = stars.where(octave == found).orderBy(F.col("s").desc()).limit(need).collect()
-    for row in best:
-        need -= row.repos
-        if need <= 0:
-            return row.s
-    return None
+def star_counts(counts: DataFrame) -> DataFrame:
+    """``stars`` and the number of ``repos`` that have so many."""
+    return _of(counts, "stars").select(F.col("value").cast("int").alias("stars"), "repos")
 
 
 # Reference SQL (DuckDB, over the stored tables) --------------------------

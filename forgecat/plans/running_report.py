@@ -12,6 +12,7 @@ from forgecat import schemas as S
 from forgecat.operators import coverage as CO
 from forgecat.operators import running_counts as RC
 from forgecat.operators import summaries as SU
+from forgecat.operators.ranking import least_stars_of_top
 from forgecat.plans.ingest import INGEST_SEARCH_PAGES_SQL
 from forgecat.plans.report import publish
 from forgecat.sources import snapshots
@@ -34,7 +35,7 @@ def refresh_counts(table: PartedTable, counts_dir: str) -> DataFrame:
 
 def top_of(repos: DataFrame, counts: DataFrame, k: int = 1000) -> DataFrame:
     """``top_repos`` that skips files and row groups whose stars are too few."""
-    least = RC.least_stars_of_top(counts, k)
+    least = least_stars_of_top(RC.star_counts(counts), k)
     return SU.top_repos(repos if least is None else repos.where(repos.stars >= least), k)
 
 

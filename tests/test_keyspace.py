@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from forgecat import jobs
 from forgecat.operators import keyspace as KS
+from forgecat.operators.rectangles import count_inside
 from tests.compare import assert_same
 
 CASES = [
@@ -60,3 +61,20 @@ def test_empty_catalog_gives_empty_root_leaves(spark):
     tree = KS.bisect_keyspace(_repos(spark, []))
     rows = tree.collect()
     assert len(rows) == 8 and all(r["kind"] == "leaf" and r["n"] == 0 for r in rows)
+
+
+def test_running_totals_count_what_lies_inside(spark):
+    # Random points and rectangles, among them nested, empty, inverted and extreme ones.
+    import datetime as dt
+    import random
+    draw, day = random.Random(5), lambda n: dt.date(2019, 12, 20) + dt.timedelta(n)
+    points = {(draw.choice([-3, 0, 1, 7, 8, 9, 31, 32, 1000, 2**31 - 1]), day(draw.randrange(30))): draw.randrange(1, 9)
+              for _ in range(120)}
+    ends = [-2**31, -3, 0, 1, 2, 7, 8, 10, 31, 33, 999, 1000, 2**31 - 1]
+    rects = {(draw.choice(ends), draw.choice(ends), day(draw.randrange(-3, 33)), day(draw.randrange(-3, 33))) for _ in range(300)}
+    got = count_inside(spark.createDataFrame([(s, d, n) for (s, d), n in points.items()], "stars int, created_day date, n long"),
+                       spark.createDataFrame(list(rects), "star_min int, star_max int, date_min date, date_max date")).collect()
+    assert len(got) == len(rects)
+    for r in got:
+        inside = sum(n for (s, d), n in points.items() if r.star_min <= s <= r.star_max and r.date_min <= d <= r.date_max)
+        assert r.counted == inside, r

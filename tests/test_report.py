@@ -1,12 +1,16 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from forgecat import jobs
+from forgecat.operators.ranking import least_stars_of_top
 from forgecat.plans import report as PR
 from forgecat.session import run_folder
 from forgecat.sources import sinks
 from forgecat.sources.tables import TableSet
+from tests.compare import assert_same
 
 
 def _doc(path):
@@ -63,3 +67,24 @@ def test_empty_summaries_are_empty_arrays(spark):
     empty = spark.createDataFrame([], "year int, repos long, stars long")
     doc = sinks.summary_document(empty, ["year"]).first()["value"]
     assert doc == "[]"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_of_extract_matches_reference_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(jobs.top_of_extract_job(spark, root), root, sinks.TOP_OF_EXTRACT_SQL)
+
+
+def test_top_of_extract_reads_no_lower_stars(spark, sf001):
+    path = f"{run_folder(spark, 'extract-test')}/extract"
+    sinks.write_ranking(TableSet(spark, sf001).repos(), path)
+    top = sinks.read_top_ranking(spark, path, 50)
+    least = top.agg(F.min("stars")).first()[0]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(stars,{least})" in plan and top.count() == 50
+
+
+def test_least_stars_of_top(spark):
+    counts = spark.createDataFrame([(3, 5), (4, 1), (5, 1), (900, 2), (0, 4), (None, 9)], "stars int, repos long")
+    expected = [900, 900, 5, 4, 3, 3, 3, 3, 3, 0, 0, 0, 0, None]
+    assert [least_stars_of_top(counts, k) for k in range(1, 15)] == expected

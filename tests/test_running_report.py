@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgecat import jobs
 from forgecat.operators import running_counts as RC
 from forgecat.operators import summaries as SU
+from forgecat.operators.ranking import least_stars_of_top
 from forgecat.plans import report as PR
 from forgecat.plans import running_report as PU
 from forgecat.session import run_folder
@@ -63,11 +64,5 @@ def test_a_refresh_reads_only_changed_parts(spark, sf001):
 def test_counts_of_an_empty_catalog(spark, sf001):
     repos = TableSet(spark, sf001).repos().limit(0)
     counts = RC.catalog_counts(repos)
-    assert counts.count() == 0 and RC.least_stars_of_top(counts, 5) is None
+    assert counts.count() == 0 and least_stars_of_top(RC.star_counts(counts), 5) is None
     assert rows_of(RC.meta(counts, AS_OF)) == rows_of(SU.meta_summary(repos, AS_OF))
-
-
-def test_least_stars_of_top(spark):
-    counts = spark.createDataFrame([("stars", str(s), n, 0) for s, n in [(3, 5), (4, 1), (5, 1), (900, 2), (0, 4)]], RC.COUNTS)
-    expected = [900, 900, 5, 4, 3, 3, 3, 3, 3, 0, 0, 0, 0, None]
-    assert [RC.least_stars_of_top(counts, k) for k in range(1, 15)] == expected

@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 DATE = r"(?<![0-9.-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+#: Dates in other orders, all parts with the same separator.
+WRITTEN_DATE = (r"(?<![0-9./-])(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"
+                r"|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})(?![0-9]|[./-][0-9])")
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+#: Other numbers with a country code, in one piece or in groups.
+PHONE_ABROAD = (r"(?<![0-9+])\+(?:[1-9][0-9]{7,14}|[1-9][0-9]{0,2}(?:[ -]\(?[0-9]{2,10}\)?){1,4})"
+                r"(?![0-9]|[.-][0-9])")
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{13,19})(?![0-9])"
 #: A hex secret may be all digits, so it is tried before cards.
-KINDS = {"email": EMAIL, "secret": SECRET, "date": DATE, "phone": PHONE, "social": SOCIAL, "address": ADDRESS,
-         "card": CARD}
+KINDS = {"email": EMAIL, "secret": SECRET, "date": DATE, "written date": WRITTEN_DATE, "phone": PHONE,
+         "phone abroad": PHONE_ABROAD, "social": SOCIAL, "address": ADDRESS, "card": CARD}
 ANY = "|".join(KINDS.values())
 
 ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31, and their two factors.
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (319, 229)
+#: Steps in which a day past the 12th of its month finds another such day. Each
+#: finds one in six of ten cases.
+DAY_STEPS = 40
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -86,14 +95,55 @@ def in_format(shape: Column, digits: Column) -> Column:
     return F.aggregate(chars, start, put, lambda s: s["text"])
 
 
+def day_number(year: Column, month: Column, day: Column) -> Column:
+    """Days since FIRST_DAY, null unless there is such a date in range."""
+    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    days = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    return F.when(days.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), days.cast("long"))
+
+
+def permuted_day(days: Column, key: str) -> Column:
+    high, low = (F.lit(n).cast("long") for n in DAY_FACTORS)
+    return feistel(days, high, low, key, F.lit("date"))
+
+
+def written_date(value: Column, key: str) -> Column:
+    """The pseudonym of a WRITTEN_DATE in its own order, null if it is no date.
+
+    With slashes the month comes before the day, else the day before the
+    month; a value that is a date only the other way round is read so. Its day
+    is then past the 12th, and so must be that of its pseudonym, or that could
+    be read as another date."""
+    first, second, last = (F.split(value, "[./-]")[i] for i in range(3))
+    mark, start = F.regexp_extract(value, "[./-]", 0), F.lit(FIRST_DAY).cast("date")
+    month_day, day_month = day_number(last, first, second), day_number(last, second, first)
+    late = lambda days: F.dayofmonth(F.date_add(start, days.cast("int"))) > 12
+
+    def other_way(days: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(DAY_STEPS)), permuted_day(days, key),
+                           lambda d, _: F.when(late(d), d).otherwise(permuted_day(d, key)))
+
+    def in_order(days: Column, pattern: str) -> Column:
+        letters = F.when(value.rlike("(?:^|[./-])[0-9](?:[./-]|$)"), pattern.replace("MM", "M").replace("dd", "d")).otherwise(pattern)
+        return F.call_function("date_format", F.date_add(start, days.cast("int")), F.replace(letters, F.lit("/"), mark))
+
+    return (F.when(value.rlike("^[0-9]{4}"), in_order(permuted_day(day_number(first, second, last), key), "yyyy/MM/dd"))
+            .when((mark == "/") & month_day.isNotNull(), in_order(permuted_day(month_day, key), "MM/dd/yyyy"))
+            .when(mark == "/", in_order(other_way(day_month), "dd/MM/yyyy"))
+            .when(day_month.isNotNull(), in_order(permuted_day(day_month, key), "dd/MM/yyyy"))
+            .otherwise(in_order(other_way(month_day), "MM/dd/yyyy")))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Struct ``kind`` and ``text`` for one match of ANY; a null kind and the
     unchanged text if the value fails its check.
 
     Dates must exist and lie in 1900 to 2099, the numbers of an address stay
     below 256, and a card number must satisfy the Luhn check, which its
-    pseudonym then satisfies too. E-mail names and hex secrets, which are no
-    numbers, get a keyed digest; the domain stays."""
+    pseudonym then satisfies too. A date gets the same day in every order of
+    its parts. Phone numbers keep their country code; those without one count
+    only in groups of 3, 3 and 4 digits, and dates only in digits. E-mail names
+    and hex secrets, which are no numbers, get a keyed digest; the domain stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     made = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -102,10 +152,9 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.substr(F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(i)), F.lower(value)), 256)
                                  for i in range(2)]), F.lit(1), F.length(value))
 
-    first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first).cast("long")
-    high, low = (F.lit(n).cast("long") for n in DAY_FACTORS)
-    date = F.date_add(first, feistel(day, high, low, key, F.lit("date")).cast("int")).cast("string")
+    day = day_number(*[F.split(value, "-")[i] for i in range(3)])
+    date = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_day(day, key).cast("int")).cast("string")
+    written = written_date(value, key)
 
     octets = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
     half = F.lit(65536).cast("long")
@@ -115,14 +164,19 @@ def pseudonym(value: Column, key: str) -> Column:
 
     phone = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10),
                      permuted_digits(F.right(digits, F.lit(10)), key, "phone"))
+    code = F.greatest(F.length(F.regexp_extract(value, r"^\+([0-9]+)[ -]", 1)), F.lit(1))
+    abroad = F.concat(F.substr(digits, F.lit(1), code),
+                      permuted_digits(F.substr(digits, code + 1, F.length(digits) - code), key, "abroad"))
     payload = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     card = F.transform(F.array(payload), lambda p: F.concat(
         p, F.pmod(-luhn_sum(p, doubled_last=True), F.lit(10)).cast("string")))[0]
     return (F.when(value.contains("@"), made("email", F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))))
             .when(whole(SECRET), made("secret", F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret)))
-            .when(whole(DATE) & day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), made("date", date))
+            .when(whole(DATE) & day.isNotNull(), made("date", date))
+            .when(whole(WRITTEN_DATE) & written.isNotNull(), made("date", written))
             .when(whole(SOCIAL), made("social", in_format(value, permuted_digits(digits, key, "social"))))
             .when(whole(PHONE), made("phone", in_format(value, phone)))
+            .when(whole(PHONE_ABROAD) & F.length(digits).between(8, 15), made("phone", in_format(value, abroad)))
             .when(whole(ADDRESS) & F.forall(octets, lambda p: p < 256), made("address", address))
             .when(whole(CARD) & (luhn_sum(digits, doubled_last=False) % 10 == 0), made("card", in_format(value, card)))
             .otherwise(F.struct(F.lit(None).cast("string").alias("kind"), value.alias("text"))))

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from forgecat import jobs
@@ -43,6 +44,35 @@ def test_common_topics_are_searched_in_full(spark):
     assert RE.related_repos(repos.limit(0)).count() == 0
 
 
+def test_a_common_topic_is_searched_without_comparing_all_its_repos():
+    """Every row carries one common topic and up to six of 60 others."""
+    draw = np.random.default_rng(4)
+    carries = np.zeros((3000, 60), int)
+    for row in carries:
+        row[draw.choice(60, draw.integers(0, 7), replace=False)] = 1
+    pairs = []
+
+    class Counted(RE.TopicList):
+        def compare(self, rows, *more):
+            pairs.append(len(rows) ** 2)
+            super().compare(rows, *more)
+
+    size = carries.sum(1) + 1
+    found = Counted(size, 5, 100)
+    found.search(np.arange(3000), *np.nonzero(carries), 1)
+    row, other, alike = found.best()
+    both = carries @ carries.T + 1
+    expected = both / (size[:, None] + size - both)
+    assert np.array_equal(row, np.repeat(np.arange(3000), 5)) and sum(pairs) < 3000 ** 2 / 4
+    mine = row == other  # a row meets itself too, with fewer topics than it has
+    for i in range(0, 3000, 50):
+        expected[i, i] = -1
+        best = list(np.lexsort((np.arange(3000), -expected[i]))[:5])
+        got = list(other[(row == i) & ~mine])
+        assert got == best[:len(got)] and len(got) >= 4
+        assert np.array_equal(alike[(row == i) & ~mine], expected[i, got])
+
+
 def test_quota_counts_no_request_twice_after_a_restart(spark, tmp_path):
     """The logs are made up: a late request, a refusal and a replayed attempt."""
     hour = lambda h, m=0: dt.datetime(2026, 7, 1, h, m)

@@ -10,6 +10,7 @@ from forgecat.plans import enrich as PE
 from forgecat.plans import ingest as PI
 from forgecat.schemas import SEARCH_PAGES
 from forgecat.session import run_folder
+from forgecat.sources.search_pages import parse_search_pages
 from forgecat.sources.tables import TableSet
 from forgecat.streaming import crawl as ST_C
 from forgecat.streaming import enrichment as ST_E
@@ -140,6 +141,18 @@ def test_a_small_batch_rewrites_a_small_share_of_the_catalog(spark, sf001):
     assert sorted(r.repo_id for r in changed.collect()) == ids
 
 
+def test_rows_written_grow_with_the_pages_not_with_the_batches(spark, sf001):
+    t = TableSet(spark, sf001)
+    work = run_folder(spark, "written-test")
+    pages = _split(t.search_pages(), f"{work}/landing", 8, ["page_id"])
+    got = ST_I.stream_ingest(spark, pages, t.repos(), f"{work}/s", "2026-07-06 00:00:00", max_files_per_trigger=1)
+    table = ST_I.catalog_table(spark, f"{work}/s/repos")
+    assert table.version >= 6
+    landed, total = parse_search_pages(t.search_pages()).count(), t.repos().count()
+    assert sum(table.written(v).count() for v in range(1, table.version + 1)) <= 3 * landed + total
+    assert _same(got, PI.ingest_search_pages(t.search_pages(), t.repos(), f"{work}/batch", "2026-07-06 00:00:00"))
+
+
 def test_responses_that_land_later_reach_the_next_run(spark, sf001):
     """Cycles over a growing log end where one run over the whole log does."""
     t = TableSet(spark, sf001)
